@@ -34,3 +34,15 @@ def use_flag(column: str, unused: str, used: Sequence[str]) -> Column:
     return F.expr(
         f"CASE WHEN {name} = {literal(unused)} THEN 0 WHEN {name} IN ({literals(used)}) THEN 1 END"
     )
+
+
+def use_count(columns: Sequence[str], unused: str, used: Sequence[str]) -> Column:
+    """The sum of the columns' :func:`use_flag`, and so null if any of them is.
+
+    Array functions keep the generated code small enough for the JVM to compile, which a
+    ``CASE`` for each of dozens of columns does not.
+    """
+    in_use = unknown = f"array_remove(array({', '.join(map(quoted, columns))}), {literal(unused)})"
+    for value in used:
+        unknown = f"array_remove({unknown}, {literal(value)})"
+    return F.expr(f"bigint(size({in_use})) + if(size({unknown}) = 0, 0, NULL)")

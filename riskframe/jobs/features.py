@@ -30,7 +30,10 @@ from riskframe.readmission import (
     UNKNOWN,
     came_back,
     expired,
+    is_sound,
+    medicine_count,
 )
+from riskframe.runtime import spread
 from riskframe.sources.store import Store
 
 FEATURE_TABLE_COLUMNS = (STAY, PATIENT, *FEATURES, LABEL)
@@ -73,7 +76,7 @@ def with_medication_flags(stays: DataFrame, strict: bool = False) -> DataFrame:
 
 def split_cohorts(stays: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     """Publish and return the labelled stays as two tables, ``alive`` and ``expired``."""
-    labelled = stays.withColumn(LABEL, came_back())
+    labelled = spread(stays).withColumn(LABEL, came_back())
     cohort = F.when(expired(), "expired").otherwise("alive")
     store.route(labelled, cohort, {"alive": labelled.columns, "expired": labelled.columns})
     return store.read("alive"), store.read("expired")
@@ -84,7 +87,7 @@ def feature_table(stays: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     ``keep`` names further columns of the stay to carry along.
     """
-    sound = _judged_stays(stays, keep).where(F.expr("size(broken_rules) = 0") & ~expired())
+    sound = _judged_stays(stays, keep).where(F.col("is_sound") & ~expired())
     return sound.select(*FEATURE_TABLE_COLUMNS, *keep)
 
 
@@ -109,7 +112,7 @@ def build_features(stays: DataFrame, store: Store, strict: bool = False) -> Data
         "expired_stays": outcome,
     }
     target = (
-        F.when(F.size("broken_rules") > 0, "quarantined_stays")
+        F.when(~F.col("is_sound"), "quarantined_stays")
         .when(expired(), "expired_stays")
         .otherwise("features")
     )
@@ -126,18 +129,20 @@ def build_features(stays: DataFrame, store: Store, strict: bool = False) -> Data
 
 
 def _judged_stays(stays: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Every distinct stay with its features, label and ``broken_rules``.
+    """Every distinct stay with its features and label, ``is_sound`` or else its ``broken_rules``.
 
     Earlier stays are counted before any stay is removed. The medicines are reduced to their
     count first, which halves the width of the one shuffle.
     """
-    narrow = with_medication_flags(stays).select(
+    sound = is_sound(F.col(MEDICINE_COUNT))
+    narrow = stays.withColumn(MEDICINE_COUNT, medicine_count()).select(
         STAY,
         PATIENT,
         *RECORDED_FEATURES,
         MEDICINE_COUNT,
         *keep,
         came_back().alias(LABEL),
-        broken_rules(STAY_RULES).alias("broken_rules"),
+        sound.alias("is_sound"),
+        F.when(~sound, broken_rules(STAY_RULES)).alias("broken_rules"),
     )
     return with_prior_count(narrow, PATIENT, STAY, PRIOR_STAYS)

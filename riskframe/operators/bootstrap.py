@@ -157,8 +157,8 @@ def _as_struct(intervals: Sequence[Sequence[float]]) -> pa.Array:
 
 
 def _resampled_rates(group: dict, resamples: int, seed: int) -> np.ndarray:
-    size = group["row_count"]
-    return _generator(seed, group["key"]).binomial(size, group["positives"] / size, resamples) / size
+    size, generator = group["row_count"], _generator(seed, group["key"])
+    return generator.binomial(size, group["positives"] / size, resamples) / size
 
 
 def _bca_interval(group: dict, resamples: int, level: float, seed: int) -> Sequence[float]:

@@ -33,7 +33,7 @@ def sum_before(column: Column | str, ordered: WindowSpec) -> Column:
 def with_running_total(
     df: DataFrame, by: Sequence[str], order: Sequence[Column | str], weight: Column | str
 ) -> DataFrame:
-    """Add ``before``, the weight of the group's earlier rows, and ``total``, that of all of them."""
+    """Add ``before``, the weight of the group's earlier rows, and ``total``, that of them all."""
     rows = sliced(df, by, order)
     keys = [*by, SLICE]
     group = Window.partitionBy(*by)

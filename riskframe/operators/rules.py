@@ -44,6 +44,11 @@ def above(column: str, bound: Scalar) -> Rule:
     return satisfies(column, f"{quoted(column)} > {literal(bound)}")
 
 
+def breaks_any(rules: Sequence[Rule]) -> Column:
+    """Whether the row breaks a rule. Much cheaper than listing which ones."""
+    return F.expr(" OR ".join(f"({rule.broken})" for rule in rules))
+
+
 def broken_rules(rules: Sequence[Rule]) -> Column:
     """The row's broken rules as an array of ``column:rule``, empty for a sound row."""
     tags = (f"if({rule.broken}, {literal(f'{rule.column}:{rule.name}')}, NULL)" for rule in rules)

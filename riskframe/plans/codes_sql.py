@@ -52,8 +52,8 @@ _PUNCTUATION = r"[^a-zA-Z0-9\t-\r\x85\pZ]"
 
 GROUP_TOP_TERMS = f"""
     WITH tokens AS (
-        SELECT first_three,
-               unnest(string_split(regexp_replace(long_text, '{_PUNCTUATION}', '', 'g'), ' ')) AS word
+        SELECT first_three, unnest(string_split(
+            regexp_replace(long_text, '{_PUNCTUATION}', '', 'g'), ' ')) AS word
         FROM {_ENTRIES})
     SELECT first_three,
            array_to_string(list(word ORDER BY uses DESC, word)[1:2], ' ') AS representative_term,

@@ -118,8 +118,7 @@ def leaves_reached(rows: str, key: str, members: str = "saved_model") -> str:
             SELECT {key} AS id, member_id, tree_no, node_no FROM inputs, nodes WHERE node_no = 0
             UNION ALL
             SELECT id, member_id, tree_no,
-                   CASE WHEN list_contains(
-                                categories, CASE feature {each(pick, CATEGORICAL_FEATURES, " ")} END)
+                   CASE WHEN CASE feature {each(pick, CATEGORICAL_FEATURES, " ")} END IN categories
                           OR CASE feature {each(pick, numeric, " ")} END < threshold
                         THEN left_node ELSE right_node END
             FROM walk JOIN nodes USING (member_id, tree_no, node_no) JOIN inputs ON {key} = id

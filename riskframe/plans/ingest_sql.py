@@ -5,13 +5,13 @@ from riskframe.readmission import STAY_COLUMNS, STAY_TYPES
 
 _INTEGERS = [column for column, kind in STAY_TYPES.items() if kind == "bigint"]
 _IS_INTEGER = "regexp_full_match({0}, '-?[0-9]{{1,18}}')"
+_LINES = r"list_filter(regexp_split_to_array(content, '\r?\n'), lambda l: l != '')"
+_NAMED_FIELD = "nullif(fields[list_position(heads, '{0}')], '') AS {0}"
 
-_CSV_LINES = r"""
+_CSV_LINES = f"""
     lines AS (
         SELECT file_id, generate_subscripts(parts, 1) AS line_no, unnest(parts) AS line
-        FROM (SELECT file_id,
-                     list_filter(regexp_split_to_array(content, '\r?\n'), lambda l: l != '') AS parts
-              FROM extract_files)),
+        FROM (SELECT file_id, {_LINES} AS parts FROM extract_files)),
     split AS MATERIALIZED (
         SELECT file_id, line_no, list_transform(
             regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
@@ -25,7 +25,7 @@ _CSV_LINES = r"""
 LOADED_STAYS = f"""
     WITH {_CSV_LINES},
     texts AS MATERIALIZED (
-        SELECT file_id, {each("nullif(fields[list_position(heads, '{0}')], '') AS {0}", STAY_COLUMNS)}
+        SELECT file_id, {each(_NAMED_FIELD, STAY_COLUMNS)}
         FROM (SELECT *, list_transform(header, lambda h: replace(h, '-', '_')) AS heads
               FROM complete))
     SELECT * REPLACE ({each("{0}::BIGINT AS {0}", _INTEGERS)}) FROM texts
@@ -51,12 +51,9 @@ FILE_SCHEMA_CHECK = f"""
 LOADED_DICTIONARY = r"""
     WITH texts AS (
         SELECT file_id, array_to_string(list_transform(
-            regexp_extract_all(hex(content), '..'), lambda b: chr(('0x' || b)::INT)), '') AS body
+            regexp_extract_all(hex(content), '..'), lambda b: chr(('0x' || b)::INT)), '') AS content
         FROM dictionary_files),
-    lines AS (
-        SELECT file_id,
-               unnest(list_filter(regexp_split_to_array(body, '\r?\n'), lambda l: l != '')[2:]) AS line
-        FROM texts)
+    lines AS (SELECT file_id, unnest({_LINES}[2:]) AS line FROM texts)
     SELECT file_id, nullif(split_part(line, chr(9), 1), '') AS diagnosis,
            nullif(split_part(line, chr(9), 2), '') AS long_text,
            nullif(split_part(line, chr(9), 3), '') AS short_text

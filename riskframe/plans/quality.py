@@ -7,7 +7,16 @@ from riskframe.jobs import validation
 from riskframe.jobs.exploration import weight_audit
 from riskframe.operators import keys, rules
 from riskframe.operators.history import events_after
-from riskframe.readmission import DECLARED_TYPES, PATIENT, STAY, STAY_RULES, STAY_TYPES, expired
+from riskframe.readmission import (
+    DECLARED_TYPES,
+    PATIENT,
+    STAY,
+    STAY_RULES,
+    STAY_TYPES,
+    expired,
+    is_sound,
+    medicine_count,
+)
 from riskframe.runtime import pin
 from riskframe.sources.delimited import parse_csv
 from riskframe.sources.store import Store
@@ -44,7 +53,7 @@ def schema_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def failing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every value that breaks a rule, stay by stay, so that its source can correct it."""
     stays = read_table(spark, data_dir, "encounters")
-    failures = rules.failing_values(stays, STAY_RULES, STAY)
+    failures = rules.failing_values(stays.where(~is_sound(medicine_count())), STAY_RULES, STAY)
     return failures.unionByName(rules.failing_keys(stays, STAY))
 
 

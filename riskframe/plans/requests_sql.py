@@ -24,9 +24,10 @@ def _feature(name: str) -> str:
              THEN try_cast({text} AS BIGINT) END AS {name}"""
 
 
+_FAULTY_FIELDS = each("if({0} IS NULL, '{0}', NULL)", FEATURES)
+
 JUDGED_REQUESTS = f"""(
-    SELECT *, if(doc IS NULL, 'body',
-                 nullif(concat_ws(',', {each("if({0} IS NULL, '{0}', NULL)", FEATURES)}), '')) AS errors,
+    SELECT *, if(doc IS NULL, 'body', nullif(concat_ws(',', {_FAULTY_FIELDS}), '')) AS errors,
            errors IS NULL AS accepted
     FROM (SELECT *, {", ".join(map(_feature, FEATURES))} FROM {_REQUESTS})
 )"""

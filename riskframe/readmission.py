@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 
-from riskframe.functions.flags import binary_label, is_one_of
+from riskframe.functions.flags import binary_label, is_one_of, use_count
 from riskframe.operators import rules
 
 STAY = "encounter_id"
@@ -124,3 +124,13 @@ def came_back() -> Column:
 def expired() -> Column:
     """Whether the stay ended in death. A missing disposition counts as survival."""
     return is_one_of(DISPOSITION, EXPIRED_DISPOSITIONS)
+
+
+def medicine_count() -> Column:
+    """How many of the medicines were given, or null if any has an invalid value."""
+    return use_count(MEDICINES, NOT_GIVEN, GIVEN)
+
+
+def is_sound(medicines: Column) -> Column:
+    """Whether a stay meets all ``STAY_RULES``, given its :func:`medicine_count`."""
+    return medicines.isNotNull() & ~rules.breaks_any(SCHEMA_RULES)

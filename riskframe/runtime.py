@@ -60,7 +60,7 @@ def pin(df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan before costly parsing. Large scans stay in place."""
+    """Give every core a share of a small scan before costly work. Large scans stay in place."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.isStreaming or df.rdd.getNumPartitions() >= cores:
         return df
