@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.flags import use_flag
-from riskframe.jobs.features import with_medication_flags, with_weight_features
+from riskframe.jobs.features import with_weight_features
 from riskframe.operators.rates import outcome_rate_sweep, roll_up
 from riskframe.readmission import (
     DEMOGRAPHICS,
@@ -16,6 +16,7 @@ from riskframe.readmission import (
     PATIENT,
     came_back,
     expired,
+    medicine_count,
 )
 
 
@@ -25,7 +26,9 @@ def exploration_report(stays: DataFrame) -> DataFrame:
     Demographics cover all stays, the other dimensions those that the patient survived. It is one
     scan: the rates by use flag are rolled up from the rates by medicine.
     """
-    rows = with_medication_flags(stays).withColumns({LABEL: came_back(), "expired": expired()})
+    rows = stays.withColumns(
+        {MEDICINE_COUNT: medicine_count(), LABEL: came_back(), "expired": expired()}
+    )
     dimensions = [*DEMOGRAPHICS, *MEDICINES, MEDICINE_COUNT, "number_diagnoses"]
     swept = outcome_rate_sweep(rows, PATIENT, LABEL, dimensions, by=["expired"])
     dimension = F.col("dimension")

@@ -28,15 +28,20 @@ def load_stay_files(files: DataFrame, store: Store) -> DataFrame:
     if "loaded_files" in store:
         files = files.join(store.read("loaded_files"), "file_id", "left_anti")
     with store.transaction():
-        _store_lines(delimited.parse_csv(files, STAY_TYPES), store, append=True)
+        parsed = delimited.parse_csv(files, STAY_TYPES)
+        _store_lines(parsed, store, "loaded_stays", "quarantined_lines", append=True)
         store.append("loaded_files", files.select("file_id"))
     return store.read("loaded_stays")
 
 
 def load_stay_export(path: str, store: Store) -> DataFrame:
-    """Replace ``loaded_stays`` by a full export: headed CSV files at a path, folder or pattern."""
-    _store_lines(delimited.read_csv(store.spark, path, STAY_TYPES), store, append=False)
-    return store.read("loaded_stays")
+    """Replace ``exported_stays`` by the headed CSV files at a path, folder or pattern.
+
+    Unreadable lines go to ``quarantined_export_lines``.
+    """
+    parsed = delimited.read_csv(store.spark, path, STAY_TYPES)
+    _store_lines(parsed, store, "exported_stays", "quarantined_export_lines", append=False)
+    return store.read("exported_stays")
 
 
 def load_dictionary(
@@ -105,10 +110,6 @@ def refresh_prior_counts(counts: KeyedTable, messages: DataFrame) -> DataFrame:
     )
 
 
-def _store_lines(parsed: DataFrame, store: Store, append: bool) -> None:
-    tables = {
-        "loaded_stays": ["file_id", *STAY_COLUMNS],
-        "quarantined_lines": ["file_id", "reason", "line"],
-    }
-    target = F.expr("if(reason IS NULL, 'loaded_stays', 'quarantined_lines')")
-    store.route(parsed, target, tables, append)
+def _store_lines(parsed: DataFrame, store: Store, good: str, bad: str, append: bool) -> None:
+    tables = {good: ["file_id", *STAY_COLUMNS], bad: ["file_id", "reason", "line"]}
+    store.route(parsed, F.when(F.col("reason").isNull(), good).otherwise(bad), tables, append)

@@ -49,7 +49,7 @@ def answer_batch(requests: DataFrame, model: RiskModel, store: Store) -> DataFra
         "rejected_requests": ["request_id", "errors", *context],
     }
     target = F.expr("if(accepted, 'answers', 'rejected_requests')")
-    store.route(answer(requests, model, context).distinct(), target, tables)
+    store.route(answer(requests, model, context).dropDuplicates(["request_id"]), target, tables)
     return store.read("answers")
 
 

@@ -123,8 +123,9 @@ def metric_intervals(
         dealt.groupBy(*by, "chunk")
         .applyInArrow(resample, schema)
         .groupBy(*by, "metric", "resample")
-        .agg(F.expr("sum(weight) AS weight"), F.expr("try_divide(sum(total), sum(weight)) AS mean"))
+        .agg(F.expr("sum(total) AS total"), F.expr("sum(weight) AS weight"))
         .where("weight > 0")
+        .withColumn("mean", F.expr("total / weight"))
         .groupBy(*by, "metric")
         .agg(
             F.expr("bigint(min_by(weight, resample)) AS row_count"),
@@ -176,21 +177,30 @@ def _bca_interval(group: dict, resamples: int, level: float, seed: int) -> Seque
     return np.quantile(rates, [normal.cdf(bias + z / (1 - acceleration * z)) for z in shifted])
 
 
+def _poisson_weights(copies: np.ndarray, resamples: int, draw: np.random.Generator) -> np.ndarray:
+    """How often each cell enters each resample, as cells by resamples; first the data itself."""
+    # Most cells are a single row. Looking up Poisson(1) is many times faster than sampling it.
+    chances = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
+    by_quantile = np.searchsorted(chances, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(float)
+    weights = by_quantile[draw.integers(1 << 16, size=(len(copies), 1 + resamples), dtype="uint16")]
+    merged = np.flatnonzero(copies > 1)
+    weights[merged] = draw.poisson(copies[merged, None], (len(merged), 1 + resamples))
+    weights[:, 0] = copies
+    return weights
+
+
 def _resampled_sums(cells: pa.Table, resamples: int, seed: int) -> dict[str, np.ndarray]:
     """Each metric's weighted ``total`` and ``weight`` in every resample of one chunk."""
     cells = cells.sort_by([("probability", "ascending"), ("label", "ascending")])
     probability, label = cells["probability"].to_numpy(), cells["label"].to_numpy()
-    copies = cells["copies"].to_numpy()
-    drawn = _generator(seed, cells["chunk"][0].as_py()).poisson(copies, (resamples, len(copies)))
-    weights = np.vstack([copies, drawn])
-    flagged, positive = probability > DECISION_THRESHOLD, label == 1
-    hits = weights @ (flagged & positive)
-    squared_errors = np.einsum("rc,c->r", weights, (probability - label) ** 2)
+    draw = _generator(seed, cells["chunk"][0].as_py())
+    flagged = probability > DECISION_THRESHOLD
+    terms = [flagged * label, (probability - label) ** 2, flagged, label, np.ones(len(label))]
+    sums = np.array(terms) @ _poisson_weights(cells["copies"].to_numpy(), resamples, draw)
+    hits, squared_errors, *weights = sums
     return {
-        "metric": np.repeat(_METRICS, resamples + 1),
-        "resample": np.tile(np.arange(resamples + 1), len(_METRICS)),
+        "metric": np.repeat(_METRICS, 1 + resamples),
+        "resample": np.tile(np.arange(1 + resamples), len(_METRICS)),
         "total": np.concatenate([hits, hits, squared_errors]),
-        "weight": np.concatenate(
-            [weights @ flagged, weights @ positive, weights.sum(axis=1)], dtype=np.float64
-        ),
+        "weight": np.concatenate(weights),
     }

@@ -43,8 +43,8 @@ class Lookup:
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """A shuffle join that deals each hot key of ``rows`` over as many tasks as it would fill.
 
-    Only the rows of ``table`` with a hot key are copied. The salt is a hash of the whole row, so a
-    retried task deals its rows exactly as before.
+    Only the rows of ``table`` with a hot key are copied. The salt hashes the whole row and its
+    input partition: equal rows are spread too, and a retried task deals exactly as before.
     """
     keyed = rows.withColumn("_key", F.xxhash64(*on))
     hot = KeySample.of(keyed, ["_key"]).hot_values("_key")
@@ -53,9 +53,8 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
     records = [{"_key": key, "_salts": shares + 1} for key, shares in hot.items()]
     salts = F.broadcast(small_table(rows.sparkSession, records, "_key bigint, _salts bigint"))
     count = F.coalesce("_salts", F.lit(1))
-    dealt = keyed.join(salts, "_key", "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), count).alias("_salt")
-    )
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), count)
+    dealt = keyed.join(salts, "_key", "left").select(*rows.columns, salt.alias("_salt"))
     copied = (
         table.withColumn("_key", F.xxhash64(*on))
         .join(salts, "_key", "left")

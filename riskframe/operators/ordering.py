@@ -6,7 +6,7 @@ size instead; windows run within a slice, and only one total per slice crosses i
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
@@ -18,10 +18,16 @@ SLICE = "_slice"
 def sliced(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add a ``SLICE`` number that never falls along ``order`` within a group.
 
-    Equal rows share a slice, so aggregate ties first. The result is pinned, which fixes the
-    sampled slice borders for everything that reads it.
+    Equal rows share a slice, so aggregate ties first. The borders are sampled anew whenever the
+    result is computed; pin it if it is read more than once.
     """
-    return pin(df.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id()))
+    return df.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
+
+
+def most_slices(spark: SparkSession) -> int:
+    """The number of slices that :func:`sliced` makes before small ones are merged."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(initial or 1), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def sum_before(column: Column | str, ordered: WindowSpec) -> Column:
@@ -34,7 +40,7 @@ def with_running_total(
     df: DataFrame, by: Sequence[str], order: Sequence[Column | str], weight: Column | str
 ) -> DataFrame:
     """Add ``before``, the weight of the group's earlier rows, and ``total``, that of them all."""
-    rows = sliced(df, by, order)
+    rows = pin(sliced(df, by, order))
     keys = [*by, SLICE]
     group = Window.partitionBy(*by)
     # Only a slice's first and last group can reach beyond it: at most two rows for each slice.

@@ -48,7 +48,7 @@ FILE_SCHEMA_CHECK = f"""
     FROM cells GROUP BY file_id, column_name, present
 """
 
-LOADED_DICTIONARY = r"""
+LOADED_DICTIONARY = f"""
     WITH texts AS (
         SELECT file_id, array_to_string(list_transform(
             regexp_extract_all(hex(content), '..'), lambda b: chr(('0x' || b)::INT)), '') AS content

@@ -22,9 +22,8 @@ _LINES_PER_BLOCK = 5000
 
 
 def whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """Small files on storage as rows of ``file_id``, ``file_name`` and binary ``content``."""
-    found = spark.read.format("binaryFile").load(path)
-    return found.selectExpr("xxhash64(path) AS file_id", "path AS file_name", "content")
+    """Small files on storage as rows of binary ``content``, with their path as ``file_id``."""
+    return spark.read.format("binaryFile").load(path).selectExpr("path AS file_id", "content")
 
 
 def parse_tab_separated(files: DataFrame, columns: Sequence[str], encoding: str) -> DataFrame:
@@ -49,11 +48,14 @@ def parse_csv(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
-    """:func:`parse_csv` for files on storage, which are split among tasks however large."""
+    """:func:`parse_csv` for files on storage, which are split among tasks however large.
+
+    ``file_id`` is the file's path. A header that is repeated further down is skipped.
+    """
     lines = (
         spark.read.text(path)
         .selectExpr(
-            "xxhash64(_metadata.file_path) AS file_id",
+            "_metadata.file_path AS file_id",
             "_metadata.file_block_start AS block_start",
             "value AS line",
         )

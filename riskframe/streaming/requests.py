@@ -59,5 +59,6 @@ def hourly_traffic(store: Store) -> KeyedTable:
 
 
 def _answered_once(requests: DataFrame, model: RiskModel, options: StreamOptions) -> DataFrame:
-    # Scoring comes first, so that the shuffle carries small answers rather than request bodies.
-    return first_deliveries(answer(requests, model, ["sent_at"]), "request_id", "sent_at", options)
+    # Deduplicating first spreads the parsing evenly, even when a micro-batch is a single file.
+    sent = requests.select("request_id", "sent_at", "body")
+    return answer(first_deliveries(sent, "request_id", "sent_at", options), model, ["sent_at"])

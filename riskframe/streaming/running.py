@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from riskframe.runtime import is_local
 from riskframe.sources.store import Store
 
 # State lives on the executors' disks rather than their heaps, and only its changes are uploaded.
@@ -90,9 +91,13 @@ def _start(
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, just for starting one stream."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # Every shuffle partition opens a state store, and streams cannot merge small partitions.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

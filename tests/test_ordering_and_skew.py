@@ -92,6 +92,7 @@ def test_a_large_lookup_is_salted_without_changing_the_result(spark, as_if_large
     assert rows(joined) == rows(facts.join(names, "key", how))
 
 
-def test_salt_spreads_a_hot_key(spark, as_if_large):
-    facts = spark.range(8000).withColumn("key", F.lit(0).cast("bigint"))
+@pytest.mark.parametrize("content", ["id", "'the same in every row'"])
+def test_salt_spreads_a_hot_key(spark, as_if_large, content):
+    facts = spark.range(8000, numPartitions=64).selectExpr("0L AS key", f"{content} AS content")
     assert largest_task_share(Lookup.of(spark.range(3).toDF("key")).join(facts, ["key"])) < 0.3
