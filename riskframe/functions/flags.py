@@ -39,10 +39,9 @@ def use_flag(column: str, unused: str, used: Sequence[str]) -> Column:
 def use_count(columns: Sequence[str], unused: str, used: Sequence[str]) -> Column:
     """The sum of the columns' :func:`use_flag`, and so null if any of them is.
 
-    Array functions keep the generated code small enough for the JVM to compile, which a
-    ``CASE`` for each of dozens of columns does not.
+    A fold over an array keeps the generated code small. With a ``CASE`` for each of dozens of
+    columns the JVM takes many seconds to compile the stage, or declines to.
     """
-    in_use = unknown = f"array_remove(array({', '.join(map(quoted, columns))}), {literal(unused)})"
-    for value in used:
-        unknown = f"array_remove({unknown}, {literal(value)})"
-    return F.expr(f"bigint(size({in_use})) + if(size({unknown}) = 0, 0, NULL)")
+    in_use = f"array_remove(array({', '.join(map(quoted, columns))}), {literal(unused)})"
+    step = f"if(value IN ({literals(used)}), total + 1, NULL)"
+    return F.expr(f"aggregate({in_use}, 0L, (total, value) -> {step})")

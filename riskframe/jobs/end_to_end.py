@@ -44,12 +44,8 @@ def run_end_to_end(
             [lambda: build_features(stays, store), lambda: export_vocabularies(stays, store)],
         )
         split = with_side(features, STAY)
-        trainer = modelling.trainer_for(split, settings)
-        champion = trainer.fit()
-        outcome = modelling.challenge(split, champion, settings, registry)
-        if not outcome.promoted and (kept := registry.load_model(outcome.champion_hash)):
-            champion, trainer = kept[0], modelling.trainer_for(split, kept[1])
-        modelling.publish_calibrated(split, champion, trainer.fit_calibrated(), store)
+        challenge = modelling.train_challenger(split, registry, settings)
+        modelling.publish_champion(split, challenge, registry)
         return store.replace("run_summary", _summary(stays, features, store))
 
 

@@ -26,7 +26,8 @@ def load_stay_files(files: DataFrame, store: Store) -> DataFrame:
     so loading one again adds nothing. Returns all stays loaded so far.
     """
     if "loaded_files" in store:
-        files = files.join(store.read("loaded_files"), "file_id", "left_anti")
+        unloaded = files.select("file_id").join(store.read("loaded_files"), "file_id", "left_anti")
+        files = Lookup.of(unloaded).join(files, ["file_id"], "left_semi")
     with store.transaction():
         parsed = delimited.parse_csv(files, STAY_TYPES)
         _store_lines(parsed, store, "loaded_stays", "quarantined_lines", append=True)

@@ -3,6 +3,7 @@
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskframe.ml.boosting import BoostingSettings
 from riskframe.ml.model import RiskModel
@@ -31,6 +32,12 @@ class Registry:
             return self._first_records
         return small_table(self.store.spark, [], SCHEMAS["champion_records"])
 
+    def champion_hash(self, family: str) -> str | None:
+        """The hash in a family's record."""
+        own = self.records().where(F.col("family") == family)
+        found = own.select(F.get_json_object("record_json", "$.model_hash")).collect()
+        return found[0][0] if found else None
+
     def history(self) -> DataFrame:
         """Every run that was judged, the metric that it faced and whether it was promoted."""
         return self.store.read("run_history")

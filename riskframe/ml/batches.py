@@ -20,24 +20,25 @@ class FeatureBatch:
 
     def __init__(self, columns: dict[str, pa.Array], size: int):
         self.size = size
-        self._numbers, self._codes, self._code_of = {}, {}, {}
+        self._numbers: dict[str, np.ndarray] = {}
+        self._texts: dict[str, tuple[np.ndarray, dict[str, int]]] = {}
         for name, column in columns.items():
             if pa.types.is_floating(column.type):
                 self._numbers[name] = column.to_numpy(zero_copy_only=False)
             else:
                 encoded = column.dictionary_encode()
-                texts = encoded.dictionary.to_pylist()
-                self._code_of[name] = {text: code for code, text in enumerate(texts)}
-                self._codes[name] = encoded.indices.fill_null(len(texts)).to_numpy().astype(np.intp)
+                texts = encoded.dictionary.to_numpy(zero_copy_only=False)
+                codes = encoded.indices.fill_null(len(texts)).to_numpy().astype(np.intp)
+                self._texts[name] = codes, {text: code for code, text in enumerate(texts)}
 
     def goes_left(self, split: Node) -> np.ndarray:
-        """Which rows a split sends left. A null number is NaN here, which is below nothing."""
-        if split.categories is None:
-            return self._numbers[split.feature] < split.threshold
-        code_of = self._code_of[split.feature]
+        """Which rows a split sends left. A null number is NaN here, which compares false."""
+        if split.feature in self._numbers:
+            return self._numbers[split.feature] < np.float64(split.threshold)
+        codes, code_of = self._texts[split.feature]
         is_listed = np.zeros(len(code_of) + 1, dtype=bool)
-        is_listed[[code_of[text] for text in split.categories if text in code_of]] = True
-        return is_listed.take(self._codes[split.feature])
+        is_listed[[code_of[text] for text in split.categories or () if text in code_of]] = True
+        return is_listed.take(codes)
 
     def leaf_values(self, tree: Tree) -> np.ndarray:
         """The value of the leaf that each row reaches."""
@@ -68,7 +69,7 @@ def map_batches(
     schema: StructType,
 ) -> DataFrame:
     """Turn the ``keep`` columns and the features of every batch into columns of ``schema``."""
-    types = split_features(members)
+    types = dict(df.select(*map(quoted, split_features(members))).dtypes)
     kept, names = len(keep), schema.fieldNames()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,7 +77,10 @@ def map_batches(
             features = FeatureBatch(dict(zip(types, batch.columns[kept:])), batch.num_rows)
             yield pa.record_batch(list(work(batch.columns[:kept], features)), names=names)
 
-    inputs = [f"{types[name]}({quoted(name)}) AS _input_{i}" for i, name in enumerate(types)]
+    inputs = [
+        f"cast({quoted(name)} AS {'string' if kind == 'string' else 'double'}) AS _input_{i}"
+        for i, (name, kind) in enumerate(types.items())
+    ]
     return df.selectExpr(*map(quoted, keep), *inputs).mapInArrow(run, schema)
 
 

@@ -105,15 +105,10 @@ class RiskModel:
         ]
 
 
-def split_features(members: Sequence[Member]) -> dict[str, str]:
-    """The features that any split uses, each with the type it is compared as."""
-    return {
-        node.feature: "double" if node.categories is None else "string"
-        for member in members
-        for tree in member.trees
-        for node in tree
-        if node.feature is not None
-    }
+def split_features(members: Sequence[Member]) -> list[str]:
+    """The features that any split uses."""
+    nodes = (node for member in members for tree in member.trees for node in tree)
+    return sorted({node.feature for node in nodes} - {None})
 
 
 def _member(record: Mapping[str, Any]) -> Member:

@@ -77,8 +77,10 @@ def rate_differences(
         )
     )
     seconds = groups.narrowed(lambda table: table.toDF("dimension", "category_b", "b"))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    firsts = groups.table.repartition(cores, "category").toDF("dimension", "category_a", "a")
     return (
-        seconds.join(groups.table.toDF("dimension", "category_a", "a"), ["dimension"], "inner")
+        seconds.join(firsts, ["dimension"], "inner")
         .where("category_a < category_b")
         .withColumn("interval", interval("a", "b"))
         .selectExpr(

@@ -82,12 +82,14 @@ CONFUSION = """
 BRIER = "avg(pow(probability - label, 2))"
 
 
-def psi_against_baseline(rows: str, group: str) -> str:
-    """A subquery with ``total``, ``psi`` and ``drifted`` per ``group`` and monitored column."""
+def psi_against_baseline(rows: str, by: str | None = None) -> str:
+    """A subquery with ``total``, ``psi`` and ``drifted`` per monitored column and ``by`` value."""
+    group = by or "everyone"
+    sizes = f"SELECT {by or '1 AS everyone'}, count(*) AS total FROM observed GROUP BY {by or '()'}"
     return f"""(
-        WITH observed AS MATERIALIZED (SELECT * FROM {rows}),
+        WITH observed AS MATERIALIZED (SELECT *, 1 AS everyone FROM {rows}),
         cells AS {long_form("observed", MONITORED, group)},
-        totals AS (SELECT {group}, column_name, count(*) AS total FROM cells GROUP BY ALL),
+        totals AS (SELECT *, unnest({list(MONITORED)}) AS column_name FROM ({sizes})),
         expected AS (SELECT {group}, column_name, category, ratio AS old_share
                      FROM totals JOIN drift_baseline USING (column_name)),
         found AS (SELECT {group}, column_name, category, count(*) / any_value(total) AS new_share

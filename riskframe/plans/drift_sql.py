@@ -38,7 +38,7 @@ MERGED_BASELINE = f"""
 
 EXPORT_DRIFT = f"""
     SELECT column_name, total AS total_rows, psi, drifted
-    FROM {psi_against_baseline("(SELECT *, 1 AS delivery FROM encounters)", "delivery")}
+    FROM {psi_against_baseline("encounters")}
 """
 
 DELIVERY_DRIFT = f"""

@@ -45,14 +45,14 @@ RULE_VIOLATIONS = f"""
     FROM ({_per_rule(_VIOLATIONS, _SCHEMA_RULES + _MEDICINE_RULES)} UNION ALL {_SURPLUS_IDS})
 """
 
-_IDENTIFIED = "(SELECT *, 1 AS delivery FROM stays WHERE encounter_id IS NOT NULL)"
+_IDENTIFIED = "(SELECT * FROM stays WHERE encounter_id IS NOT NULL)"
 
 VALIDATION_REPORT = f"""
     WITH stays AS MATERIALIZED ({LOADED_STAYS})
     SELECT rule, column_name, violations::DOUBLE AS measure, violations > 0 AS failed
     FROM ({_per_rule(_VIOLATIONS, _SCHEMA_RULES)} UNION ALL {_SURPLUS_IDS})
     UNION ALL
-    SELECT 'drift', column_name, psi, drifted FROM {psi_against_baseline(_IDENTIFIED, "delivery")}
+    SELECT 'drift', column_name, psi, drifted FROM {psi_against_baseline(_IDENTIFIED)}
 """
 
 FAILING_VALUES = f"""

@@ -4,7 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any, TypeVar
+from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-T = TypeVar("T")
+from riskframe.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -24,6 +25,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark does not cut a file into smaller pieces than this, however many cores are idle.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Any other session works too."""
@@ -66,10 +70,13 @@ def pin(df: DataFrame) -> DataFrame:
 
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a small scan before costly work. Large scans stay in place."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    paths = [] if df.isStreaming else df.inputFiles()
+    if not 0 < len(paths) < cores:
         return df
-    return df.repartition(cores)
+    size = sum(files.size_in_bytes(spark, unquote(path)) for path in paths)
+    return df.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else df
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
@@ -86,7 +93,7 @@ def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(declared)))
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=8) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

@@ -68,12 +68,18 @@ def on_updates(
 ) -> StreamingQuery:
     """Call ``publish`` with each micro-batch's changed rows, inside one store transaction.
 
-    A micro-batch may be replayed after a failure, so publishing it twice must change nothing.
+    The batch number is published with the tables, so a batch replayed after a failure counts once.
     """
+    progress = f"{name}_batch"
 
-    def publish_batch(batch: DataFrame, _: int) -> None:
+    def publish_batch(batch: DataFrame, number: int) -> None:
+        if number <= store.note(progress, -1):
+            # Spark saves the stream's state only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+            return
         with store.transaction():
             publish(batch)
+            store.set_note(progress, number)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(publish_batch)
     return _start(writer, store, name, options)

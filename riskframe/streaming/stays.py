@@ -9,7 +9,6 @@ from riskframe.operators.drift import counts_against_baseline
 from riskframe.operators.rates import with_rate
 from riskframe.operators.reshape import aggregate_by_each, value_counts
 from riskframe.operators.rules import broken_rules
-from riskframe.operators.versions import newer_versions
 from riskframe.readmission import (
     DEMOGRAPHICS,
     LABEL,
@@ -17,13 +16,13 @@ from riskframe.readmission import (
     PATIENT,
     SCHEMA_RULES,
     STAY,
-    VERSION,
     came_back,
 )
 from riskframe.runtime import pin
 from riskframe.sources.keyed import KeyedTable
 from riskframe.sources.store import Store
 from riskframe.sources.tables import SCHEMAS
+from riskframe.streaming.corrections import net_changes
 from riskframe.streaming.running import (
     StreamOptions,
     append_to_files,
@@ -112,38 +111,27 @@ def window_drift(store: Store) -> KeyedTable:
 def start_outcome_rates(
     feed: DataFrame, store: Store, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
-    """Keep :func:`outcome_rates` current, each stay counting once, as its newest version.
-
-    A correction subtracts the version it replaces and adds itself. A replayed message is not
-    newer than the stored version, so it changes nothing.
-    """
-    counted = KeyedTable(store, "counted_versions", [STAY])
+    """Keep :func:`outcome_rates` current, each stay counting once, as its newest version."""
+    counted = feed.withColumns({"named": F.col(PATIENT).isNotNull(), LABEL: came_back()})
+    version = [F.unix_micros("recorded_at"), F.col("feed_id")]
+    moves = net_changes(counted, STAY, version, [*DEMOGRAPHICS, "named", LABEL]).selectExpr(
+        *DEMOGRAPHICS,
+        "weight AS versions",
+        "weight * int(named) AS stays",
+        f"weight * {LABEL} AS positives",
+    )
     tallies = ["versions", "stays", "positives"]
     sums = [F.sum(name).alias(name) for name in tallies]
 
-    def signed(versions: DataFrame, sign: int) -> DataFrame:
-        return versions.selectExpr(
-            *DEMOGRAPHICS,
-            f"{sign} AS versions",
-            f"if({PATIENT} IS NULL, 0, {sign}) AS stays",
-            f"{sign} * {LABEL} AS positives",
-        )
-
-    def publish(arrivals: DataFrame) -> None:
-        stored = counted.read() if counted.exists() else arrivals.limit(0)
-        changes = pin(newer_versions(arrivals, stored, STAY, VERSION))
-        replaced = changes.where("previous IS NOT NULL").select("previous.*")
-        moves = signed(changes, 1).unionByName(signed(replaced, -1))
-        totals = aggregate_by_each(moves, DEMOGRAPHICS, sums, "dimension", inputs=tallies)
+    def publish(batch: DataFrame) -> None:
+        totals = aggregate_by_each(batch, DEMOGRAPHICS, sums, "dimension", inputs=tallies)
         if "outcome_rates" in store:
             earlier = store.read("outcome_rates").select(totals.columns)
             totals = totals.unionByName(earlier).groupBy("dimension", "category").agg(*sums)
         held = totals.where("category IS NOT NULL AND versions > 0")
         store.replace("outcome_rates", with_rate(held))
-        counted.upsert(changes.drop("previous"))
 
-    versions = feed.select(STAY, *VERSION, PATIENT, *DEMOGRAPHICS, came_back().alias(LABEL))
-    return on_updates(versions, store, "outcome_rates", options, publish)
+    return on_updates(moves, store, "outcome_rates", options, publish)
 
 
 def outcome_rates(store: Store) -> DataFrame:

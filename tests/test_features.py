@@ -95,7 +95,7 @@ def test_patient_estimates_are_close_and_ignore_copies(spark, small_dir):
 
 def test_vocabularies_survive_their_csv_files(spark, store):
     awkward = ["", " a ", 'say "x", y', "#1", "race", "back\\slash\\", "l1\nl2", "l1\r\nl2", "\r"]
-    awkward += ["null", "é😀", '"', '""', "\t"]
+    awkward += ["null", "é😀", '"', '""', "\t", "a\0b", "\ufeffx"]
     for races in (["stale"], [*awkward, None]):
         stays = [stay(i, race=race, diag_1=race) for i, race in enumerate(races)]
         vocabularies.export_vocabularies(table(spark, "encounters", stays), store, codes=4)
@@ -104,7 +104,7 @@ def test_vocabularies_survive_their_csv_files(spark, store):
         *enumerate(sorted(awkward), start=1)
     ]
     top = rows(listed.where("vocabulary = 'diag'"), "entry_no", "entry", "total_ct")
-    assert top == [(1, "613.02", 15), (2, "V22", 15), (3, "", 1), (4, "\t", 1)]
+    assert top == [(1, "613.02", 17), (2, "V22", 17), (3, "", 1), (4, "\t", 1)]
 
 
 def test_a_saved_encoding_serves_other_tables(spark, store):
