@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from typing import Any, get_args
@@ -18,6 +19,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one plan, and return 1 if one of its gates stopped it."""
     arguments = vars(_parser().parse_args(argv))
     plan = PLANS[arguments["plan"]]
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("riskframe").setLevel(logging.INFO)
     try:
         result = plan(build_session(), arguments["data_dir"], **_chosen(plan, arguments))
     except GateError as error:

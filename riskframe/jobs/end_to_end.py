@@ -1,5 +1,7 @@
 """From raw stays to a published, calibrated model in one run."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from riskframe.readmission import LABEL, STAY
 from riskframe.runtime import concurrently, small_table
 from riskframe.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 _SUMMARY_SCHEMA = """
     stage string, input_rows bigint, feature_rows bigint, feature_positives bigint,
     test_rows bigint, tn bigint, fp bigint, fn bigint, tp bigint,
@@ -34,7 +38,9 @@ def run_end_to_end(
     output is published at once at the end, so a run that stops leaves the last one in place.
     """
     report = validate(stays, baseline, store)
-    if not report.where("rule = 'drift' AND failed").isEmpty():
+    drifted = [row.column_name for row in report.where("rule = 'drift' AND failed").collect()]
+    if drifted:
+        log.warning("Not training, because the population has drifted in %s", sorted(drifted))
         return small_table(store.spark, [], _SUMMARY_SCHEMA)
 
     registry = Registry(store)

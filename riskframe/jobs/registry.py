@@ -61,7 +61,7 @@ class Registry:
 
     def save_model(self, model: RiskModel, settings: BoostingSettings) -> None:
         """Keep a model and the settings it was fitted with under its hash."""
-        name = f"model_{model.fingerprint()}"
+        name = f"model_{model.fingerprint}"
         with self.store.transaction():
             self.store.replace(name, model.to_table(self.store.spark))
             self.store.set_note(name, asdict(settings))

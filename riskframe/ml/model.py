@@ -8,6 +8,7 @@ import hashlib
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,6 +89,7 @@ class RiskModel:
         """The model as a table that :meth:`from_table` reads back exactly."""
         return small_table(spark, self._records(), MEMBER_SCHEMA).coalesce(1)
 
+    @cached_property
     def fingerprint(self) -> str:
         """A hash of the content, which names the model in the champion registry."""
         return hashlib.sha256(json.dumps(self._records(), sort_keys=True).encode()).hexdigest()[:32]

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import edges_below
-from riskframe.operators.joins import salted_join
 from riskframe.operators.ordering import SLICE, sliced, sum_before
 from riskframe.operators.reshape import aggregate_by_each
 
@@ -162,18 +161,27 @@ def metrics_by_subgroup(
 ) -> DataFrame:
     """Precision, recall and calibration within every category of the subjects' ``dimensions``.
 
-    Rows of ``subjects`` that share the ``key`` are copies, and do not multiply its scores.
+    Both sides are reduced to one row per key and group before they meet, so neither copies of a
+    subject nor a subject that is scored over and over can blow up the join.
     """
-    outcome = ["probability", "label"]
-    attributes = subjects.select(key, *dimensions).dropDuplicates([key])
-    joined = salted_join(scores.select(*by, key, *outcome), attributes, [key], "inner")
-    means = {"mean_probability": "probability", "positive_rate": "label", "brier": SQUARED_ERROR}
-    aggregates = [
+    sums = ["scored", "fp", "fn", "tp", "probability", "squared_error"]
+    per_subject = scores.groupBy(*by, key).agg(
         F.expr("count(*) AS scored"),
         *confusion_counts(),
-        *(F.expr(f"avg({value}) AS {name}") for name, value in means.items()),
-    ]
-    groups = aggregate_by_each(joined, dimensions, aggregates, "dimension", by, inputs=outcome)
-    return with_precision_recall(groups.where("category IS NOT NULL")).select(
-        *by, "dimension", "category", "scored", "precision", "recall", *means
+        F.expr("sum(probability) AS probability"),
+        F.expr(f"sum({SQUARED_ERROR}) AS squared_error"),
+    )
+    joined = per_subject.join(subjects.select(key, *dimensions).distinct(), key)
+    totals = [F.expr(f"sum({name}) AS {name}") for name in sums]
+    groups = aggregate_by_each(joined, dimensions, totals, "dimension", by, inputs=sums)
+    return with_precision_recall(groups.where("category IS NOT NULL")).selectExpr(
+        *by,
+        "dimension",
+        "category",
+        "scored",
+        "precision",
+        "recall",
+        "probability / scored AS mean_probability",
+        "(tp + fn) / scored AS positive_rate",
+        "squared_error / scored AS brier",
     )

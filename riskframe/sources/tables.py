@@ -51,5 +51,6 @@ def stream_table(
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so name a lone file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    # By default Spark would ignore a file that arrives with a time stamp over a week old.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)

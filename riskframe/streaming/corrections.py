@@ -8,20 +8,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-# One state entry serves a range of 2^16 keys. That bounds its size, and saves a call into Python
-# for every key.
-_RANGE_BITS = 16
-
 
 def net_changes(
-    stream: DataFrame, key: str, version: Sequence[Column], columns: Sequence[str]
+    stream: DataFrame,
+    key: str,
+    version: Sequence[Column],
+    columns: Sequence[str],
+    range_bits: int = 18,
 ) -> DataFrame:
     """How each micro-batch changes the set of current rows, as ``columns`` and a ``weight``.
 
     The current row of an integer ``key`` is its greatest in the ``version`` integers. A row that
     becomes current weighs 1 and the row it replaces -1, so sums by weight stay right under
-    corrections. Stale and repeated rows give nothing. A micro-batch touches only the state of its
-    own key ranges, however long the stream has run.
+    corrections. Stale and repeated rows give nothing.
+
+    One state entry serves a range of ``2 ** range_bits`` keys. That bounds its size and saves a
+    call into Python for every key; densely numbered keys want fewer bits. A micro-batch touches
+    only the entries of its own ranges, however long the stream has run.
     """
     order = [f"version_{i}" for i in range(len(version))]
 
@@ -45,7 +48,7 @@ def net_changes(
             yield pd.DataFrame({"content": weights.keys(), "weight": weights.values()})
 
     versions = stream.select(
-        F.shiftright(key, _RANGE_BITS).alias("key_range"),
+        F.shiftright(key, range_bits).alias("key_range"),
         key,
         *(part.alias(name) for part, name in zip(version, order)),
         F.to_json(F.struct(*columns)).alias("content"),

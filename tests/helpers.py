@@ -69,13 +69,13 @@ def frame(spark, schema, tuples):
     return small_table(spark, [dict(zip(names, values)) for values in tuples], schema)
 
 
-def deliver(data_dir, name, content: pa.Table):
+def deliver(data_dir, name, content: pa.Table) -> Path:
     """Add one file to a table of a data folder."""
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     # Spark ignores the leading underscore, so a running stream never sees half a file.
     pq.write_table(content, folder / "_incoming")
-    (folder / "_incoming").rename(folder / f"{uuid.uuid4().hex}.parquet")
+    return (folder / "_incoming").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def load(data_dir, name) -> pa.Table:

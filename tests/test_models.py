@@ -159,7 +159,7 @@ def test_a_stored_model_reads_back_exactly(spark, store, member):
     model = RiskModel(members, {"kind": ["", "x"]})
     reloaded = RiskModel.from_table(store.replace("model", model.to_table(spark)))
     assert reloaded == model
-    assert reloaded.fingerprint() == model.fingerprint() != RiskModel(members[:1]).fingerprint()
+    assert reloaded.fingerprint == model.fingerprint != RiskModel(members[:1]).fingerprint
 
 
 def test_an_oversized_model_is_refused(spark, member, monkeypatch):
