@@ -23,6 +23,10 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression dominates the planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and streams run the same stages again and again; let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Spark does not cut a file into smaller pieces than this, however many cores are idle.

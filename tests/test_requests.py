@@ -1,5 +1,10 @@
 """Parsing and answering of scoring requests. The broken bodies here are made up for the tests."""
 
+import json
+import random
+import re
+from decimal import Decimal
+
 import pytest
 
 from riskframe.jobs import serving
@@ -52,6 +57,40 @@ def test_names_defaults_and_error_order(spark):
     assert dict(zip(cases, judge(spark, cases, "n", "code", "errors"))) == cases
 
 
+def read_with_python(body):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        record = json.loads(body, parse_int=Decimal, parse_float=Decimal, parse_constant=refuse)
+        number, code = record.get("n"), record.get("code")
+    except (ValueError, AttributeError):
+        return None, None, "body"
+    if isinstance(number, str) and re.fullmatch("-?[0-9]+", number):
+        number = Decimal(number)
+    is_whole = isinstance(number, Decimal) and abs(number) < 2**63 and number == int(number)
+    fields = {
+        "n": int(number) if is_whole else None,
+        "code": "?" if code is None else code if isinstance(code, str) else None,
+    }
+    return *fields.values(), ",".join(name for name in fields if fields[name] is None) or None
+
+
+def test_randomly_damaged_bodies_are_judged_as_by_pythons_parser(spark):
+    draw = random.Random(11)
+    sound = ['{"n": 12.0, "code": "a\\nb", "x": [1, {"y": null}]}', '{"code":{"a":[2]},"n":"-3"}']
+    pieces = [*'{}[]",:\\ \t\n.-+eE01/', "", "", "null", "true", '"n":', '"code":', "{}", "\\u00e9"]
+    bodies = []
+    for _ in range(20_000):
+        letters = list(draw.choice(sound))
+        for _ in range(draw.randint(1, 3)):
+            position = draw.randint(0, len(letters))
+            letters[position : position + draw.randint(0, 2)] = draw.choice(pieces)
+        bodies.append("".join(letters))
+    verdicts = zip(bodies, judge(spark, bodies, "n", "code", "errors"), strict=True)
+    assert [pair for pair in verdicts if pair[1] != read_with_python(pair[0])] == []
+
+
 def test_filtering_on_the_verdict_does_not_parse_again(spark, tiny_dir):
     parsed = serving.conformed(spark.read.parquet(f"{tiny_dir}/score_requests.parquet"))
     parses = physical_plan(parsed).count("from_json")
