@@ -5,10 +5,10 @@ its margins, merges ties and sends one packed run per tree and range of margins.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -89,14 +89,17 @@ def _sorted_runs(
     return map_batches(rows, [member], [label], pack, StructType.fromDDL(_RUNS))
 
 
-def _summarise_slice(runs: pa.Table) -> pa.Table:
-    margins, scored, positives = (
-        pc.list_flatten(runs[name]).to_numpy() for name in ("margins", "scored", "positives")
-    )
-    distinct, place = np.unique(margins, return_inverse=True)
-    positives, negatives = np.bincount(place, positives), np.bincount(place, scored - positives)
-    losses = positives * np.logaddexp(0, -distinct) + negatives * np.logaddexp(0, distinct)
-    return pa.table(
+def _summarise_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the runs of one slice as they stream by, holding only its distinct margins."""
+    margins = scored = positives = np.empty(0)
+    for runs in batches:
+        so_far = np.append(margins, runs["margins"].flatten())
+        margins, place = np.unique(so_far, return_inverse=True)
+        scored = np.bincount(place, np.append(scored, runs["scored"].flatten()))
+        positives = np.bincount(place, np.append(positives, runs["positives"].flatten()))
+    negatives = scored - positives
+    losses = positives * np.logaddexp(0, -margins) + negatives * np.logaddexp(0, margins)
+    yield pa.record_batch(
         {
             "tree_count": runs["tree_count"][:1],
             SLICE: runs[SLICE][:1],

@@ -18,6 +18,7 @@ from riskframe.runtime import spread
 # Eighteen digits always fit 64 bits.
 _INTEGER = literal(r"^-?[0-9]{1,18}\z")
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_LONG_FILE_BYTES = 1 << 20
 _LINES_PER_BLOCK = 5000
 
 
@@ -97,16 +98,25 @@ def check_csv_columns(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def _line_blocks(files: DataFrame) -> DataFrame:
-    """Each file's ``header`` with its non-empty data ``lines``, long files in several blocks."""
+    """Each file's ``header`` with its non-empty data ``lines``, long files in several blocks.
+
+    The blocks of long files are dealt out to all cores. Short files are parsed where they are read.
+    """
+    is_long = F.octet_length("content") > _LONG_FILE_BYTES
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    dealt = _cut_into_blocks(files.where(is_long)).repartition(cores)
+    return _cut_into_blocks(spread(files.where(~is_long))).unionByName(dealt)
+
+
+def _cut_into_blocks(files: DataFrame) -> DataFrame:
     unix_text = F.replace("content", F.lit("\r\n"), F.lit("\n"))
     split = files.select("file_id", F.array_remove(F.split(unix_text, "\n"), "").alias("lines"))
     starts = F.expr(f"explode(sequence(2, greatest(size(lines), 2), {_LINES_PER_BLOCK})) AS start")
-    blocks = split.select("*", starts).selectExpr(
+    return split.select("*", starts).selectExpr(
         "file_id",
         "coalesce(get(lines, 0), '') AS header",
         f"slice(lines, start, {_LINES_PER_BLOCK}) AS lines",
     )
-    return spread(blocks)
 
 
 def _csv_fields(line: Column) -> Column:

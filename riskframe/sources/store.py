@@ -41,6 +41,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or fresh_folder(spark, "output")).rstrip("/")
+        self._version = 0
         self._draft: dict[str, Any] | None = None
 
     def __contains__(self, name: str) -> bool:
@@ -79,7 +80,7 @@ class Store:
             self._draft["version"] += 1
             files.create_text(
                 self.spark,
-                f"{self.root}/_manifests/{self._draft['version']:012d}.json",
+                self._manifest_path(self._draft["version"]),
                 json.dumps(self._draft),
                 draft_path=f"{self.root}/_manifests/{uuid.uuid4().hex}.draft",
             )
@@ -171,7 +172,17 @@ class Store:
     def _manifest(self) -> dict[str, Any]:
         if self._draft is not None:
             return self._draft
-        newest = files.last_name(self.spark, f"{self.root}/_manifests/*.json")
-        if newest is None:
-            return {"version": 0, "tables": {}, "notes": {}}
-        return json.loads(files.read_text(self.spark, f"{self.root}/_manifests/{newest}"))
+        # A long-running stream leaves many manifests, so they are listed only until one is known.
+        if not self._version:
+            newest = files.last_name(self.spark, f"{self.root}/_manifests/*.json")
+            if newest is None:
+                return {"version": 0, "tables": {}, "notes": {}}
+            self._version = int(newest.removesuffix(".json"))
+        version = self._version
+        while files.exists(self.spark, self._manifest_path(version + 1)):
+            version += 1
+        self._version = version
+        return json.loads(files.read_text(self.spark, self._manifest_path(version)))
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/_manifests/{version:012d}.json"

@@ -49,7 +49,7 @@ def test_both_readers_return_what_a_csv_writer_wrote(spark, tmp_path):
     def field():
         return "".join(draw.choices('", \\aé\t😀', k=draw.randrange(5)))
 
-    records = [(i, field(), field()) for i in range(12_000)] + [(12_000, '"x,' * 50_000, "")]
+    records = [(i, field(), field()) for i in range(12_000)] + [(12_000, '"x,' * 300_000, "")]
     content = io.StringIO()
     csv.writer(content).writerows([list(TYPES), *records])
     expected = [(i, name or None, note or None, None) for i, name, note in records]
