@@ -67,11 +67,9 @@ def with_medication_flags(stays: DataFrame, strict: bool = False) -> DataFrame:
         invalid = failing_values(stays, MEDICINE_RULES, STAY)
         require_none(invalid, "Invalid medicine values", ["column_name", "bad_value"])
     flags = {flag: use_flag(name, NOT_GIVEN, GIVEN) for flag, name in zip(USE_FLAGS, MEDICINES)}
-    return stays.withColumns(flags).selectExpr(
-        "*",
-        f"bigint({' + '.join(USE_FLAGS)}) AS {MEDICINE_COUNT}",
-        f"bigint({' + '.join(f'int({flag} IS NULL)' for flag in USE_FLAGS)}) AS invalid_values",
-    )
+    invalid = F.expr(" + ".join(f"bigint({flag} IS NULL)" for flag in USE_FLAGS))
+    flagged = stays.withColumns({**flags, MEDICINE_COUNT: medicine_count()})
+    return flagged.withColumn("invalid_values", invalid)
 
 
 def split_cohorts(stays: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:

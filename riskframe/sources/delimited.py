@@ -79,18 +79,19 @@ def check_csv_columns(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """
     blocks = _with_layout(_line_blocks(files), F.col("header"), list(types))
     lines = blocks.select("file_id", "width", "positions", F.explode_outer("lines").alias("line"))
-    fields = _with_text_fields(lines, list(types), keep=["file_id", "positions"])
     findings = ", ".join(
         f"""struct(
             {literal(column)} AS column_name,
             max(positions[{i}]) >= 0 AS present,
             count_if(complete) AS checked_lines,
-            count_if(complete AND {quoted(column)} = '') AS empty_values,
-            count_if(complete AND {_mistyped(column, kind)}) AS mistyped_values)"""
+            count_if(complete AND {_field(i)} = '') AS empty_values,
+            count_if(complete AND {kind != "string"} AND {_not_an_integer(_field(i))})
+                AS mistyped_values)"""
         for i, (column, kind) in enumerate(types.items())
     )
     return (
-        fields.groupBy("file_id")
+        _with_fields(lines)
+        .groupBy("file_id")
         .agg(F.expr(f"array({findings}) AS findings"))
         .select("file_id", F.inline("findings"))
         .withColumn("passed", F.expr("present AND empty_values + mistyped_values = 0"))
@@ -139,29 +140,31 @@ def _with_layout(headed: DataFrame, header: Column, columns: Sequence[str]) -> D
     return evaluate_once(named, headed.columns, {"width": "size(names)", "positions": positions})
 
 
-def _with_text_fields(lines: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    picked = [f"get(fields, positions[{i}]) AS {quoted(name)}" for i, name in enumerate(columns)]
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add each line's ``fields``, and whether it is ``complete``: as wide as its header."""
     split = lines.withColumn("fields", _csv_fields(F.col("line")))
-    return split.selectExpr(*keep, "array_size(fields) <=> width AS complete", *picked)
+    return split.withColumn("complete", F.expr("array_size(fields) <=> width"))
+
+
+def _field(number: int) -> str:
+    """The text of the declared column with this number, null if the file lacks it."""
+    return f"get(fields, positions[{number}])"
 
 
-def _mistyped(column: str, kind: str) -> str:
-    if kind == "string":
-        return "false"
-    return f"{quoted(column)} != '' AND {quoted(column)} NOT RLIKE {_INTEGER}"
+def _not_an_integer(text: str) -> str:
+    return f"{text} != '' AND {text} NOT RLIKE {_INTEGER}"
 
 
 def _typed(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    fields = _with_text_fields(lines, list(types), keep=["file_id", "line"])
-    type_faults = " ".join(
-        f"WHEN {_mistyped(column, kind)} THEN {literal(f'not_an_integer:{column}')}"
-        for column, kind in types.items()
-    )
-    judged = fields.withColumn(
-        "reason", F.expr(f"CASE WHEN NOT complete THEN 'field_count' {type_faults} END")
-    )
+    # One loop over the integer columns: a test for each would be too much code to compile.
+    integers = literals(i for i, kind in enumerate(types.values()) if kind != "string")
+    is_mistyped = _not_an_integer("get(fields, positions[i])")
+    mistyped = f"filter(cast(array({integers}) AS array<int>), i -> {is_mistyped})"
+    type_fault = f"'not_an_integer:' || get(array({literals(types)}), get({mistyped}, 0))"
     values = [
-        f"try_cast(if({quoted(column)} = '', NULL, {quoted(column)}) AS {kind}) AS {quoted(column)}"
-        for column, kind in types.items()
+        f"try_cast(if({_field(i)} = '', NULL, {_field(i)}) AS {kind}) AS {quoted(column)}"
+        for i, (column, kind) in enumerate(types.items())
     ]
-    return judged.selectExpr("file_id", *values, "reason", "if(reason IS NULL, NULL, line) AS line")
+    reason = f"if(complete, {type_fault}, 'field_count') AS reason"
+    typed = _with_fields(lines).selectExpr("file_id", *values, reason, "line")
+    return typed.withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
