@@ -110,7 +110,8 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
             return count + (enters == code).cast("int") - leaves.eqNullSafe(code).cast("int")
 
         gain = rises[recounted(counts[enters], enters) - 1]
-        total = state["total"] + gain - F.coalesce(rises[counts[leaves] - 1], F.lit(0.0))
+        loss = F.when(at >= window, rises[counts[leaves] - 1]).otherwise(0.0)
+        total = state["total"] + gain - loss
         lowest = F.least(state["lowest"], F.when(at >= window - 1, total))
         return _state(F.transform(counts, recounted), total, lowest)
 
