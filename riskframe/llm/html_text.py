@@ -50,6 +50,9 @@ _FURNITURE_NAMES = set(
 _STATE_NAMES = {"category", "has", "no", "tag", "with", "without"}
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
+# Python refuses to convert numbers of thousands of digits. Eight are beyond Unicode already.
+_ENDLESS_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 _FEED_CHARS = 1 << 16
 _MAX_LINK_SHARE = 0.6
 # The element that is taken as the article holds at least this share of the dense text.
@@ -81,7 +84,7 @@ def extract_main_text(
 
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The article of one page."""
-    page = _LineReader()
+    page, html = _LineReader(), _ENDLESS_REFERENCE.sub(r"&#\1", html)
     for start in range(0, len(html), _FEED_CHARS):
         page.feed(html[start : start + _FEED_CHARS])
     page.close()
