@@ -58,7 +58,7 @@ class ToxicityModel:
         labels: DataFrame,
         max_examples: int = 6000,
         max_openings: int = 2000,
-        window_words: int = 12,
+        window_words: int = 8,
         id_column: str = "doc_id",
         text_column: str = "text",
         label_column: str = "toxic",
@@ -151,9 +151,14 @@ def _windows(texts: pa.Array, window_words: int) -> tuple[list[bytes], np.ndarra
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    # A target length turns entropy coding of literals off, so only matches change the size.
+    # Entries share their first letters, so the search has to compare many to find the longest.
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=6, hash_log=17, window_log=17
+        strategy=zstandard.STRATEGY_GREEDY,
+        search_log=6,
+        min_match=6,
+        hash_log=17,
+        chain_log=16,
+        window_log=17,
     )
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
