@@ -7,14 +7,14 @@ Pairs of similar frequency are replaced in the same pass, so that a pass is a fe
 from dataclasses import dataclass, fields
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 
 from riskframe.llm import arrays
 
 # The position of one symbol in so many is kept, so that a range is found without a scan.
 _MARK_EVERY = 512
-# A pass takes the pairs that are at most so many times rarer than the most frequent one.
-_FREQUENCY_SPREAD = 16
+# Each pass admits pairs that are so many times rarer than those of the pass before.
+_FREQUENCY_STEP = 12
 # Once only rare pairs are left, a pass has to shorten the sequence by this share to earn another.
 _WORTHWHILE_SHARE = 0.03
 
@@ -44,13 +44,19 @@ class Grammar:
     @classmethod
     def of(cls, ids: np.ndarray, min_count: int = 6) -> "Grammar":
         """Compress ``ids``. A rule has to be stored, so pairs rarer than ``min_count`` get none."""
-        codes, terminals = pd.factorize(ids, size_hint=1 << 14)
+        codes, terminals = _numbered(ids)
         symbol = np.dtype("<u2" if len(terminals) <= 3 << 14 else "<u4")
         sequence = codes.astype(symbol)
         rules, lengths = np.empty((0, 2), symbol), np.ones(len(terminals), "<u4")
+        least = len(sequence)
         while len(sequence) > 1 and (room := np.iinfo(symbol).max + 1 - len(lengths)) > 0:
             before = len(sequence)
-            sequence, pairs, least = _replace_pairs(sequence, len(lengths), room, min_count)
+            codes, pairs = _numbered(_neighbours(sequence))
+            counts = np.bincount(codes)
+            least = max(min_count, min(least, int(counts.max())) // _FREQUENCY_STEP)
+            chosen = _by_rising_priority(np.flatnonzero(counts >= least), counts)[-room:]
+            sequence, used = _replaced(sequence, codes, chosen, len(lengths))
+            pairs = pairs[used].view(symbol).reshape(-1, 2)
             rules = np.concatenate([rules, pairs])
             lengths = np.concatenate([lengths, lengths[pairs].sum(axis=1, dtype="<u4")])
             if least == min_count and before - len(sequence) < _WORTHWHILE_SHARE * before:
@@ -91,19 +97,28 @@ class Grammar:
         return self.terminals[leaves[start - origin : stop - origin]]
 
 
-def _replace_pairs(
-    sequence: np.ndarray, next_symbol: int, room: int, min_count: int
-) -> tuple[np.ndarray, np.ndarray, int]:
-    """One pass: the shorter sequence, the pairs behind its new symbols, and the count required."""
-    # Reading two symbols at every position gives each pair as one number.
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each value, and the distinct values that the numbers stand for."""
+    coded = pa.array(values).dictionary_encode()
+    return coded.indices.to_numpy().astype(np.intp), coded.dictionary.to_numpy()
+
+
+def _neighbours(sequence: np.ndarray) -> np.ndarray:
+    """The pair at every position as one number, by reading two symbols at a time."""
     wide = f"<u{2 * sequence.itemsize}"
-    overlapping = np.ndarray(len(sequence) - 1, wide, sequence, strides=sequence.itemsize)
-    codes, pairs = pd.factorize(overlapping.copy(), size_hint=len(sequence) // 8)
-    counts = np.bincount(codes)
-    least = max(min_count, int(counts.max()) // _FREQUENCY_SPREAD)
-    frequent = np.flatnonzero(counts >= least)
-    chosen = frequent[np.argsort(counts[frequent], kind="stable")][-room:]
-    priorities = np.zeros(len(pairs), sequence.dtype)
+    return np.ndarray(len(sequence) - 1, wide, sequence, strides=sequence.itemsize).copy()
+
+
+def _by_rising_priority(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Pairs by count. Ties are scrambled, or only one pair of a repeated passage would win."""
+    return pairs[np.argsort(counts[pairs] << 32 | pairs * 0x9E3779B1 & 0xFFFFFFFF)]
+
+
+def _replaced(
+    sequence: np.ndarray, codes: np.ndarray, chosen: np.ndarray, next_symbol: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Put new symbols for the ``chosen`` pair codes; give the sequence and the codes it took."""
+    priorities = np.zeros(len(codes), sequence.dtype)
     priorities[chosen] = np.arange(1, len(chosen) + 1)
 
     # Where chosen pairs overlap, the more frequent one wins.
@@ -115,5 +130,4 @@ def _replace_pairs(
     winners = priority[at].astype(np.intp) - 1
     used = np.bincount(winners, minlength=len(chosen)) > 0
     sequence[at] = (next_symbol - 1 + np.cumsum(used))[winners]
-    new_rules = pairs[chosen[used]].astype(wide).view(sequence.dtype).reshape(-1, 2)
-    return np.delete(sequence, at + 1), new_rules, least
+    return np.delete(sequence, at + 1), chosen[used]
