@@ -9,6 +9,7 @@ part in the whole stream. It is written last, so a folder without it is incomple
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from riskframe.llm import arrays, grammar
+from riskframe.llm.bpe import token_bytes
 from riskframe.llm.corpus import KEY, Corpus, original_id
 from riskframe.llm.grammar import Grammar
 from riskframe.llm.word_memo import PORTION_BYTES, WordMemo, require_byte_level
@@ -30,6 +32,7 @@ _SHARDS = (
     + grammar.SCHEMA
 )
 _PARTS = "part int, part_start long"
+_PHRASE_WORDS = 64
 
 # Shards are large rows. Small row groups keep readers from loading hundreds of them at once.
 _WRITE_OPTIONS = {
@@ -142,12 +145,25 @@ def _library_memo(file: str) -> WordMemo:
     tokenizer = Tokenizer.from_str(file)
     tokenizer.no_padding()
     tokenizer.no_truncation()
+    specials = tuple(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    sizes = np.array([len(spelling) for spelling in token_bytes(json.loads(file))])
 
     def encode_words(words: list[str]) -> pa.ListArray:
-        encodings = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+        # Each text costs the library a fixed time, so words that cannot affect each other are
+        # passed as phrases. The ids are told apart again by how many bytes they spell.
+        cuts = [
+            at
+            for at, word in enumerate(words)
+            if at % _PHRASE_WORDS == 0
+            or not (word[0] == " " and word[1:2].isalnum())
+            or word.startswith(specials, 1)
+        ]
+        phrases = ["".join(words[first:last]) for first, last in pairwise([*cuts, len(words)])]
+        encodings = tokenizer.encode_batch_fast(phrases, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        _, offsets = arrays.flat_bytes(pa.array(words, pa.large_binary()))
+        return arrays.lists(ids, np.searchsorted(arrays.offsets_of(sizes[ids]), offsets))
 
-    specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     return WordMemo(encode_words, specials)
 
 

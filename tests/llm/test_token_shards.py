@@ -52,7 +52,7 @@ def test_large_alphabets_and_a_full_symbol_table(alphabet, width):
 
 def test_odd_rows_come_back_in_order(spark, as_if_large, tmp_path, tokenizer, tokenizer_file):
     rows = [(n * 7 % 200, prose(n, n)) for n in range(200)] + odd_rows("a  <|endoftext|>b")
-    rows.append((2**40, prose("long", 100_000)))
+    rows += [(2**40, prose("long", 100_000)), (300, " a's 's\n \xa0x  \u3000 y' s ? 1 ")]
     docs = documents(spark, rows, clashing=True)
     write_token_shards(docs, str(tmp_path), tokenizer_file, END, shard_tokens=2000)
     expected = list(stream(tokenizer, rows))
