@@ -33,6 +33,13 @@ def last_name(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().getName() if matches else None
 
 
+def relative_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match a glob pattern, without the folder."""
+    system, location = _locate(spark, f"{folder}/{pattern}")
+    paths = (match.getPath().toString() for match in system.globStatus(location) or [])
+    return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

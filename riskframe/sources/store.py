@@ -3,7 +3,7 @@
 Every write goes to a new folder, and a small numbered manifest lists the folders that make up
 each table. Readers follow the newest manifest, so a job that stops halfway shows nothing of its
 work, and a job may read a table while it writes the next version. Nothing is ever deleted;
-folders that :meth:`Store.folders` no longer names can be expired by the storage's own rules.
+:meth:`Store.unreferenced_folders` lists what may be. Age is no guide, as live folders grow old too.
 One job writes to a store at a time; a second writer fails when it tries to publish.
 """
 
@@ -55,6 +55,16 @@ class Store:
         """The folders that hold a table now, for readers that do not use this class."""
         return self._paths(self._entry(name))
 
+    def unreferenced_folders(self) -> list[str]:
+        """The superseded and abandoned folders, which no table uses any more.
+
+        Ask only while no job is writing, because its unpublished folders would be listed too.
+        """
+        tables = self._manifest()["tables"].values()
+        live = {"/".join(folder.split("/")[:2]) for table in tables for folder in table["folders"]}
+        written = files.relative_paths(self.spark, self.root, "*/" + "[0-9a-f]" * 32)
+        return [f"{self.root}/{folder}" for folder in written if folder not in live]
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a table, under the schema they were written with."""
         entry = self._entry(name)

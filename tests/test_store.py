@@ -90,3 +90,17 @@ def test_collecting_fails_rather_than_truncates(spark):
     assert len(collect_at_most(spark.range(3), 3, "numbers")) == 3
     with pytest.raises(ValueError, match="more than 2 numbers"):
         collect_at_most(spark.range(3), 2, "numbers")
+
+
+def test_only_folders_that_no_table_uses_are_unreferenced(spark, store):
+    assert store.unreferenced_folders() == []
+    numbers = spark.range(4)
+    store.replace("replaced", numbers)
+    superseded = store.folders("replaced")
+    store.replace("replaced", numbers)
+    for _ in range(2):
+        store.append("appended", numbers)
+    store.route(numbers, F.expr("if(id < 2, 'low', 'high')"), {"low": ["id"], "high": ["id"]})
+    store.forget("low")
+    numbers.write.parquet(f"{store.root}/stream_sink/status=clean")
+    assert store.unreferenced_folders() == superseded
