@@ -24,9 +24,12 @@ def test_what_counts_as_an_integer(spark):
     whole = {"3": 3, "3.0": 3, "300.00": 300, "-0.0": 0, "1e2": 100, "2.5E1": 25, '"-007"': -7}
     whole |= {str(2**63 - 1): 2**63 - 1, f'"{-(2**63)}"': -(2**63), f"{2**53 + 1}.0": 2**53 + 1}
     whole |= {f'"{"0" * 30}5"': 5}
+    whole |= {"1234567890123456789e0": 1234567890123456789, "-0.0012e+4": -12, "1200e-2": 12}
+    whole |= {"0e-400": 0, f"7.{'0' * 60}": 7, "-9.223372036854775808E18": -(2**63)}
     others = ["3.5", "1e-2", "1e19", "1e999", str(2**63), f'"{2**63}"', "9" * 50, "true", "[3]"]
     others += ['"3.0"', '"1e2"', '" 3"', '"3\\n"', '"+3"', '""', '"٣"', "{}", '{"a":1,"a":2}']
-    bodies = [f'{{"n": {value}}}' for value in [*whole, *others]]
+    others += ["1e-400", "1.0000000000000000001e0", f"1.{'0' * 60}1", "9.223372036854775808e18"]
+    bodies = [f'{{"x": "\\"1e1", "n": {value}}}' for value in [*whole, *others]]
     wrong_type = [{"field": "n", "reason": "wrong_type"}]
     assert judge(spark, bodies, "n", "faults") == [
         *((number, []) for number in whole.values()),
