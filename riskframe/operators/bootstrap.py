@@ -6,7 +6,7 @@ from its own generator, seeded by its key, so results do not depend on partition
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from statistics import NormalDist
 
 import numpy as np
@@ -17,10 +17,15 @@ from pyspark.sql.types import StructType
 
 from riskframe.operators.joins import Lookup
 from riskframe.operators.metrics import DECISION_THRESHOLD
+from riskframe.operators.ordering import with_rank
 from riskframe.operators.reshape import aggregate_by_each
 from riskframe.operators.splits import SEED
 
 _INTERVAL = "ci_low double, ci_high double"
+_DIFFERENCES = (
+    f"dimension string, category_a string, category_b string, difference double, {_INTERVAL}"
+)
+_BLOCK = 128
 _ROWS_PER_CHUNK = 10_000
 _METRICS = ("precision", "recall", "brier")
 
@@ -59,38 +64,28 @@ def rate_differences(
 ) -> DataFrame:
     """Percentile intervals for the difference in rate between the categories of each dimension.
 
-    Pairs are formed from the aggregated categories, never from rows.
+    Pairs are formed from the aggregated categories, never from rows. Categories meet in blocks:
+    each is resampled once for a pair of blocks, and the quantiles are taken on whole matrices.
     """
 
-    @F.arrow_udf(_INTERVAL)
-    def interval(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        gaps = (
-            _resampled_rates(a, resamples, seed) - _resampled_rates(b, resamples, seed)
-            for a, b in zip(firsts.to_pylist(), seconds.to_pylist())
-        )
-        return _as_struct([np.quantile(gap, _tails(level)) for gap in gaps])
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for blocks in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            yield from _block_differences(*blocks.to_pylist()[0].values(), resamples, level, seed)
 
+    keys = ["dimension", "category"]
     counts = aggregate_by_each(df, dimensions, _tallies(label), "dimension", inputs=[label])
-    groups = Lookup.of(
-        counts.where("category IS NOT NULL").select(
-            "dimension", "category", _group(["dimension", "category"]).alias("group")
-        )
-    )
-    seconds = groups.narrowed(lambda table: table.toDF("dimension", "category_b", "b"))
+    ranked = with_rank(counts.where("category IS NOT NULL"), ["dimension"], ["category"], "rank")
+    members = F.sort_array(F.collect_list(F.struct("rank", "category", _group(keys).alias("group"))))
+    blocks = Lookup.of(ranked.groupBy("dimension", F.expr(f"rank div {_BLOCK}")).agg(members))
+    seconds = blocks.narrowed(lambda table: table.toDF("dimension", "block_b", "b"))
     cores = df.sparkSession.sparkContext.defaultParallelism
-    firsts = groups.table.repartition(cores, "category").toDF("dimension", "category_a", "a")
     return (
-        seconds.join(firsts, ["dimension"], "inner")
-        .where("category_a < category_b")
-        .withColumn("interval", interval("a", "b"))
-        .selectExpr(
-            "dimension",
-            "category_a",
-            "category_b",
-            "a.positives / a.row_count - b.positives / b.row_count AS difference",
-            "interval.*",
-            "interval.ci_low > 0 OR interval.ci_high < 0 AS differs",
-        )
+        seconds.join(blocks.table.toDF("dimension", "block_a", "a"), ["dimension"], "inner")
+        .where("block_a <= block_b")
+        .repartition(cores, "block_a", "block_b")
+        .select("dimension", "a", "b")
+        .mapInArrow(compare, _DIFFERENCES)
+        .withColumn("differs", F.expr("ci_low > 0 OR ci_high < 0"))
     )
 
 
@@ -164,6 +159,35 @@ def _resampled_rates(group: dict, resamples: int, seed: int) -> np.ndarray:
     return generator.binomial(size, group["positives"] / size, resamples) / size
 
 
+def _block_differences(
+    dimension: str, firsts: list[dict], seconds: list[dict], resamples: int, level: float, seed: int
+) -> Iterator[pa.RecordBatch]:
+    """Compare each category of one block with the later categories of another."""
+
+    def rates(block: list[dict]) -> np.ndarray:
+        """For each category its observed rate, and then the resampled ones."""
+        groups = [member["group"] for member in block]
+        observed = [group["positives"] / group["row_count"] for group in groups]
+        return np.column_stack([observed, [_resampled_rates(g, resamples, seed) for g in groups]])
+
+    others = rates(seconds)
+    for first, own in zip(firsts, rates(firsts)):
+        skipped = max(0, first["rank"] + 1 - seconds[0]["rank"])
+        if later := [member["category"] for member in seconds[skipped:]]:
+            gaps = own - others[skipped:]
+            low, high = np.quantile(gaps[:, 1:], _tails(level), axis=1)
+            yield pa.record_batch(
+                {
+                    "dimension": [dimension] * len(later),
+                    "category_a": [first["category"]] * len(later),
+                    "category_b": later,
+                    "difference": gaps[:, 0],
+                    "ci_low": low,
+                    "ci_high": high,
+                }
+            )
+
+
 def _bca_interval(group: dict, resamples: int, level: float, seed: int) -> Sequence[float]:
     size = group["row_count"]
     rate = group["positives"] / size
