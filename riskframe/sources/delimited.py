@@ -18,7 +18,6 @@ from riskframe.runtime import spread
 # Eighteen digits always fit 64 bits.
 _INTEGER = literal(r"^-?[0-9]{1,18}\z")
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
-_LONG_FILE_BYTES = 1 << 20
 _LINES_PER_BLOCK = 5000
 
 
@@ -43,22 +42,46 @@ def parse_csv(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
     Returns ``file_id``, the columns of ``types`` (``string`` or ``bigint``), and for a line that
     cannot be read its ``reason`` and the ``line`` itself. A ``-`` in a header stands for ``_``.
     """
-    blocks = _with_layout(_line_blocks(files), _normalised_header(), list(types))
-    lines = blocks.select("file_id", "width", "positions", F.explode("lines").alias("line"))
-    return _typed(lines, types)
+    return _typed(_table_lines(files, _normalised_header(), list(types)), types)
 
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """:func:`parse_csv` for files on storage, which are split among tasks however large.
 
-    ``file_id`` is the file's path. A header that is repeated further down is skipped.
+    ``file_id`` is the file's path. Only a file's first non-empty line is its header.
     """
+    return _typed(_stored_lines(spark, path, _normalised_header(), list(types)), types)
+
+
+def check_csv_columns(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """For each file and declared column: is it there, and is it always filled and well typed?
+
+    Only lines with as many fields as their header are checked.
+    """
+    return _column_findings(_table_lines(files, F.col("header"), list(types)), types)
+
+
+def check_stored_csv_columns(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """:func:`check_csv_columns` for the non-empty files at a path on storage."""
+    return _column_findings(_stored_lines(spark, path, F.col("header"), list(types)), types)
+
+
+def _table_lines(files: DataFrame, header: Column, columns: Sequence[str]) -> DataFrame:
+    """Every data ``line`` with the layout of its file. A null line only says that a file exists."""
+    blocks = _with_layout(_line_blocks(files), header, columns)
+    return blocks.select("file_id", "width", "positions", F.explode_outer("lines").alias("line"))
+
+
+def _stored_lines(
+    spark: SparkSession, path: str, header: Column, columns: Sequence[str]
+) -> DataFrame:
+    """:func:`_table_lines` for files on storage."""
     lines = (
-        spark.read.text(path)
+        spark.read.text(path, lineSep="\n")
         .selectExpr(
             "_metadata.file_path AS file_id",
             "_metadata.file_block_start AS block_start",
-            "value AS line",
+            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
         )
         .where("line != ''")
     )
@@ -68,17 +91,18 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFr
         .groupBy("file_id")
         .agg(F.min_by("line", "line_order").alias("header"))
     )
-    layouts = Lookup.of(_with_layout(headers, _normalised_header(), list(types)))
-    return _typed(layouts.join(lines, ["file_id"], "inner").where("line != header"), types)
-
-
-def check_csv_columns(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """For each file and declared column: is it there, and is it always filled and well typed?
-
-    Only lines with as many fields as their header are checked.
-    """
-    blocks = _with_layout(_line_blocks(files), F.col("header"), list(types))
-    lines = blocks.select("file_id", "width", "positions", F.explode_outer("lines").alias("line"))
+    headed = Lookup.of(_with_layout(headers, header, columns)).join(lines, ["file_id"], "left")
+    headless = F.raise_error(F.concat(F.lit("Found no header at the start of "), "file_id"))
+    like_header = F.col("line") == F.coalesce("header", headless)
+    # Lines have no numbers. Those that equal the header are counted, and all but one put back.
+    layout = ["file_id", "width", "positions"]
+    copies = F.expr("array_repeat(header, int(count) - int(block_start = 0))")
+    repeats = headed.where(like_header).groupBy(*layout, "header", "block_start").count()
+    data = headed.where(~like_header).select(*layout, "line")
+    return data.union(repeats.select(*layout, F.explode_outer(copies)))
+
+
+def _column_findings(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     findings = ", ".join(
         f"""struct(
             {literal(column)} AS column_name,
@@ -101,23 +125,17 @@ def check_csv_columns(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
 def _line_blocks(files: DataFrame) -> DataFrame:
     """Each file's ``header`` with its non-empty data ``lines``, long files in several blocks.
 
-    The blocks of long files are dealt out to all cores. Short files are parsed where they are read.
+    Where the scan leaves cores idle, the blocks are dealt out to all of them.
     """
-    is_long = F.octet_length("content") > _LONG_FILE_BYTES
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    dealt = _cut_into_blocks(files.where(is_long)).repartition(cores)
-    return _cut_into_blocks(spread(files.where(~is_long))).unionByName(dealt)
-
-
-def _cut_into_blocks(files: DataFrame) -> DataFrame:
     unix_text = F.replace("content", F.lit("\r\n"), F.lit("\n"))
     split = files.select("file_id", F.array_remove(F.split(unix_text, "\n"), "").alias("lines"))
     starts = F.expr(f"explode(sequence(2, greatest(size(lines), 2), {_LINES_PER_BLOCK})) AS start")
-    return split.select("*", starts).selectExpr(
+    blocks = split.select("*", starts).selectExpr(
         "file_id",
         "coalesce(get(lines, 0), '') AS header",
         f"slice(lines, start, {_LINES_PER_BLOCK}) AS lines",
     )
+    return spread(blocks)
 
 
 def _csv_fields(line: Column) -> Column:
@@ -166,5 +184,6 @@ def _typed(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
         for i, (column, kind) in enumerate(types.items())
     ]
     reason = f"if(complete, {type_fault}, 'field_count') AS reason"
-    typed = _with_fields(lines).selectExpr("file_id", *values, reason, "line")
+    split = _with_fields(lines.where("line IS NOT NULL"))
+    typed = split.selectExpr("file_id", *values, reason, "line")
     return typed.withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))

@@ -63,6 +63,23 @@ def test_both_readers_return_what_a_csv_writer_wrote(spark, tmp_path):
     assert from_storage == [*expected, (99999, None, "last", None)]
 
 
+def test_both_readers_keep_lines_that_equal_the_header(spark, tmp_path):
+    contents = ["\r\nid,note\r\n" + "1,a\rb\nid,note\n" * 200, "note\nnote\n", "id\n"]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    files, columns = text_files(spark, *contents), ["id", "note", "reason", "line"]
+    expected = [(1, "a\rb", None, None)] * 200 + [(None, "note", "not_an_integer:id", "id,note")] * 200
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        stored = delimited.read_csv(spark, str(tmp_path), TYPES)
+        for parsed in (delimited.parse_csv(files, TYPES), stored):
+            assert rows(parsed, *columns) == [*expected, (None, "note", None, None)]
+        checks = [
+            delimited.check_csv_columns(files, TYPES),
+            delimited.check_stored_csv_columns(spark, str(tmp_path), TYPES),
+        ]
+        assert rows(checks[0].drop("file_id")) == rows(checks[1].drop("file_id"))
+
+
 def test_file_check_covers_files_without_lines(spark):
     files = text_files(spark, "id,note\n1,\nx,a\n,a\n1,a,b\n", "id\n", "")
     report = delimited.check_csv_columns(files, {"id": "bigint", "note": "string"})
