@@ -1,69 +1,53 @@
 """Following the newest version of every row in a stream that keeps correcting itself."""
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from riskframe.operators.versions import latest_versions, newer_versions
+from riskframe.runtime import pin
+from riskframe.sources.store import Store
+
+# The keys of a micro-batch are described by at most 2 ** _RANGE_BITS + 1 ranges.
+_RANGE_BITS = 6
+_MOST_FOLDERS = 200
 
 
 def net_changes(
-    stream: DataFrame,
-    key: str,
-    version: Sequence[Column],
-    columns: Sequence[str],
-    range_bits: int = 18,
+    batch: DataFrame, store: Store, table: str, key: str, version: Sequence[str]
 ) -> DataFrame:
-    """How each micro-batch changes the set of current rows, as ``columns`` and a ``weight``.
+    """How a micro-batch changes the set of current rows: its columns, and a ``weight``.
 
-    The current row of an integer ``key`` is its greatest in the ``version`` integers. A row that
+    The current row of an integer ``key`` is its greatest in the ``version`` columns. A row that
     becomes current weighs 1 and the row it replaces -1, so sums by weight stay right under
     corrections. Stale and repeated rows give nothing.
 
-    One state entry serves a range of ``2 ** range_bits`` keys. That bounds its size and saves a
-    call into Python for every key; densely numbered keys want fewer bits. A micro-batch touches
-    only the entries of its own ranges, however long the stream has run.
+    Rows that become current are appended to the store's ``table``, sorted by key. A correction thus
+    writes one row, and Parquet's statistics spare it the row groups of other keys. Replaced rows
+    are cleared out once the table has gathered many folders.
     """
-    order = [f"version_{i}" for i in range(len(version))]
-
-    def newest_of_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.sort_values(order).drop_duplicates(key, keep="last")
-
-    def revise(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
-        current = {row[0]: row for row in zip(*state.get)} if state.exists else {}
-        weights: Counter[str] = Counter()
-        for batch in batches:
-            for row in zip(*(batch[name].tolist() for name in (key, *order, "content"))):
-                known = current.get(row[0])
-                if known is None or row[:-1] > known[:-1]:
-                    current[row[0]] = row
-                    weights[row[-1]] += 1
-                    if known:
-                        weights[known[-1]] -= 1
-        if weights:
-            state.update(tuple(map(list, zip(*current.values()))))
-            yield pd.DataFrame({"content": weights.keys(), "weight": weights.values()})
-
-    versions = stream.select(
-        F.shiftright(key, range_bits).alias("key_range"),
-        key,
-        *(part.alias(name) for part, name in zip(version, order)),
-        F.to_json(F.struct(*columns)).alias("content"),
-    )
-    numbers = ", ".join(f"{name} array<bigint>" for name in ("keys", *order))
-    changes = (
-        versions.mapInPandas(newest_of_batch, versions.schema)
-        .groupBy("key_range")
-        .applyInPandasWithState(
-            revise,
-            outputStructType="content string, weight bigint",
-            stateStructType=f"{numbers}, content array<string>",
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
-    content = F.from_json("content", stream.select(*columns).schema)
-    return changes.select(content.alias("row"), "weight").select("row.*", "weight")
+    arrivals = pin(latest_versions(batch, key, version))
+    known = store.read(table) if table in store else arrivals.limit(0)
+    nearby = latest_versions(known.where(_touched_ranges(arrivals, key)), key, version)
+    changes = pin(newer_versions(arrivals, nearby, key, version))
+    with store.transaction():
+        store.append(table, _in_key_order(changes.drop("previous"), key))
+        if len(store.folders(table)) > _MOST_FOLDERS:
+            current = latest_versions(store.read(table), key, version)
+            store.replace(table, _in_key_order(current, key))
+    replaced = changes.where("previous IS NOT NULL").selectExpr("previous.*", "-1L AS weight")
+    return changes.selectExpr("* EXCEPT (previous)", "1L AS weight").unionByName(replaced)
+
+
+def _touched_ranges(rows: DataFrame, key: str) -> Column:
+    """A filter of a few ranges that every key of ``rows`` passes, simple enough to reach a scan."""
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    shift = 0 if low is None else max(0, (high - low).bit_length() - _RANGE_BITS)
+    ranges = rows.groupBy(F.shiftright(key, shift)).agg(F.min(key), F.max(key)).collect()
+    return reduce(lambda a, b: a | b, (F.col(key).between(*r[1:]) for r in ranges), F.lit(False))
+
+
+def _in_key_order(rows: DataFrame, key: str) -> DataFrame:
+    return rows.repartitionByRange(key).sortWithinPartitions(key)

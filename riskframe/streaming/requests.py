@@ -26,7 +26,7 @@ def start_scoring(
     requests: DataFrame, model: RiskModel, store: Store, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Give every request exactly one answer or rejection; :func:`answers` reads them."""
-    return append_to_files(_answered_once(requests, model, options), store, _ANSWERS, options)
+    return append_to_files(_answered_once(requests, model), store, _ANSWERS, options)
 
 
 def answers(store: Store) -> DataFrame:
@@ -39,7 +39,7 @@ def start_traffic_monitor(
 ) -> StreamingQuery:
     """Keep :func:`hourly_traffic` current. A late request revises the hour it was sent in."""
     hours = (
-        _answered_once(requests, model, options)
+        _answered_once(requests, model)
         .groupBy(F.window("sent_at", "1 hour"))
         .agg(
             F.expr("count(*) AS requests"),
@@ -58,7 +58,7 @@ def hourly_traffic(store: Store) -> KeyedTable:
     return KeyedTable(store, "hourly_traffic", ["hour_start"])
 
 
-def _answered_once(requests: DataFrame, model: RiskModel, options: StreamOptions) -> DataFrame:
+def _answered_once(requests: DataFrame, model: RiskModel) -> DataFrame:
     # Deduplicating first spreads the parsing evenly, even when a micro-batch is a single file.
     sent = requests.select("request_id", "sent_at", "body")
-    return answer(first_deliveries(sent, "request_id", "sent_at", options), model, ["sent_at"])
+    return answer(first_deliveries(sent, "request_id"), model, ["sent_at"])

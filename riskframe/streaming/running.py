@@ -26,17 +26,17 @@ _STATE_DEFAULTS = {
 class StreamOptions:
     """How a stream runs.
 
-    Without an ``interval`` such as ``"1 minute"`` it works off what has arrived and stops. Without
-    a ``horizon`` it remembers every message id and never drops a row for lateness. A horizon such
-    as ``"90 days"`` bounds the state instead, and rows later than that are dropped.
+    Without an ``interval`` such as ``"1 minute"`` it works off what has arrived and stops.
     """
 
     interval: str | None = None
-    horizon: str | None = None
 
 
-def first_deliveries(stream: DataFrame, key: str, time: str, options: StreamOptions) -> DataFrame:
-    """Every message once. Rows that share the non-null ``key`` are copies, event time included."""
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Every message once, however late. Rows that share the non-null ``key`` are copies.
+
+    There is no watermark, which would drop late rows without a trace, so the state keeps every key.
+    """
 
     # Streaming deduplication has no map-side step of its own, so without this one a storm of
     # retries would send all copies of a message to a single task.
@@ -45,10 +45,7 @@ def first_deliveries(stream: DataFrame, key: str, time: str, options: StreamOpti
             _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
             yield batch.take(firsts)
 
-    thinned = stream.mapInArrow(thin_out, stream.schema)
-    if options.horizon is None:
-        return thinned.dropDuplicates([key])
-    return thinned.withWatermark(time, options.horizon).dropDuplicates([key, time])
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
 
 
 def append_to_files(

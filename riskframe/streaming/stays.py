@@ -16,6 +16,7 @@ from riskframe.readmission import (
     PATIENT,
     SCHEMA_RULES,
     STAY,
+    VERSION,
     came_back,
 )
 from riskframe.runtime import pin
@@ -41,7 +42,7 @@ def start_validation(
     The two are partitions of one sink, so no restart can leave one ahead of the other.
     """
     checked = (
-        first_deliveries(feed, "feed_id", "recorded_at", options)
+        first_deliveries(feed, "feed_id")
         .withColumn("broken_rules", broken_rules(SCHEMA_RULES))
         .withColumn("status", F.expr("if(size(broken_rules) = 0, 'clean', 'quarantined')"))
     )
@@ -77,7 +78,7 @@ def start_drift_monitor(
     not copied into each of its windows. Only windows with a changed day are computed again.
     """
     monitored = feed.select("feed_id", "recorded_at", *MONITORED)
-    messages = first_deliveries(monitored, "feed_id", "recorded_at", options)
+    messages = first_deliveries(monitored, "feed_id")
     by_day = messages.withColumn("day", F.window("recorded_at", "1 day"))
     counts = value_counts(by_day, MONITORED, by=["day"]).withColumn("day", utc_date("day.start"))
     daily = KeyedTable(store, "daily_counts", ["day", "column_name", "value"])
@@ -113,25 +114,25 @@ def start_outcome_rates(
 ) -> StreamingQuery:
     """Keep :func:`outcome_rates` current, each stay counting once, as its newest version."""
     counted = feed.withColumns({"named": F.col(PATIENT).isNotNull(), LABEL: came_back()})
-    version = [F.unix_micros("recorded_at"), F.col("feed_id")]
-    moves = net_changes(counted, STAY, version, [*DEMOGRAPHICS, "named", LABEL]).selectExpr(
-        *DEMOGRAPHICS,
-        "weight AS versions",
-        "weight * int(named) AS stays",
-        f"weight * {LABEL} AS positives",
-    )
+    versions = counted.select(STAY, *VERSION, *DEMOGRAPHICS, "named", LABEL)
     tallies = ["versions", "stays", "positives"]
     sums = [F.sum(name).alias(name) for name in tallies]
 
     def publish(batch: DataFrame) -> None:
-        totals = aggregate_by_each(batch, DEMOGRAPHICS, sums, "dimension", inputs=tallies)
+        moves = net_changes(batch, store, "stay_versions", STAY, VERSION).selectExpr(
+            *DEMOGRAPHICS,
+            "weight AS versions",
+            "weight * int(named) AS stays",
+            f"weight * {LABEL} AS positives",
+        )
+        totals = aggregate_by_each(moves, DEMOGRAPHICS, sums, "dimension", inputs=tallies)
         if "outcome_rates" in store:
             earlier = store.read("outcome_rates").select(totals.columns)
             totals = totals.unionByName(earlier).groupBy("dimension", "category").agg(*sums)
         held = totals.where("category IS NOT NULL AND versions > 0")
         store.replace("outcome_rates", with_rate(held))
 
-    return on_updates(moves, store, "outcome_rates", options, publish)
+    return on_updates(versions, store, "outcome_rates", options, publish)
 
 
 def outcome_rates(store: Store) -> DataFrame:
