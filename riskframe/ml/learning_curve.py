@@ -6,6 +6,7 @@ its margins, merges ties and sends one packed run per tree and range of margins.
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from riskframe.runtime import pin
 _DECIMALS = 9
 
 _DRAWS_PER_SLICE = 32
-_MAX_BORDERS = 4_000_000
+_BORDERS_PER_PASS = 4_000_000
 _PLACE = f"tree_count int, {SLICE} int"
 _RUNS = f"{_PLACE}, margins array<double>, scored array<int>, positives array<int>"
 _SLICES = f"{_PLACE}, positives bigint, negatives bigint, wins double, loss double"
@@ -34,30 +35,38 @@ def learning_curve(
 ) -> DataFrame:
     """``auc`` and ``log_loss`` of the member's first ``tree_count`` trees, for every count."""
     rows = pin(df.select(label, *split_features([member])))
-    borders = _slice_borders(rows, member, label, rows_per_slice)
-    runs = _sorted_runs(rows, member, label, borders)
-    slices = runs.groupBy("tree_count", SLICE).applyInArrow(_summarise_slice, _SLICES)
+    total, counts = rows.count(), range(1, len(member.trees) + 1)
+    n_slices = max(1, math.ceil(total / rows_per_slice))
+    # Slices keep their size as the data grows; it is the trees of one pass that become fewer.
+    per_pass = max(1, _BORDERS_PER_PASS // n_slices)
+
+    def slices_of(tree_counts: range) -> DataFrame:
+        borders = _slice_borders(rows, member, label, tree_counts, n_slices, total)
+        runs = _sorted_runs(rows, member, label, borders)
+        return runs.groupBy("tree_count", SLICE).applyInArrow(_summarise_slice, _SLICES)
+
+    passes = [counts[first : first + per_pass] for first in range(0, len(counts), per_pass)]
+    slices = reduce(DataFrame.union, (pin(slices_of(part)) for part in passes or [counts]))
     log_loss = F.expr("sum(loss) / sum(positives + negatives) AS log_loss")
     return auc_of_slices(slices, ["tree_count"], [log_loss]).select("tree_count", "auc", "log_loss")
 
 
 def _slice_borders(
-    rows: DataFrame, member: Member, label: str, rows_per_slice: int
+    rows: DataFrame, member: Member, label: str, tree_counts: range, slices: int, total: int
 ) -> dict[int, np.ndarray]:
-    """Sampled margins that cut each tree count's rows into even slices."""
-    total = rows.count()
-    slices = min(math.ceil(total / rows_per_slice), _MAX_BORDERS // max(len(member.trees), 1))
-    if slices <= 1:
-        return {}
+    """Sampled margins that cut the rows into even slices, for each of the tree counts."""
+    uncut = dict.fromkeys(tree_counts, np.empty(0))
+    if slices == 1:
+        return uncut
     sample = rows.sample(min(1.0, _DRAWS_PER_SLICE * slices / total), seed=0)
     levels = ", ".join(f"{k / slices}D" for k in range(1, slices))
     quantiles = (
-        _sorted_runs(sample, member, label, {})
+        _sorted_runs(sample, member, label, uncut)
         .select("tree_count", F.explode("margins").alias("margin"))
         .groupBy("tree_count")
         .agg(F.expr(f"percentile_approx(margin, array({levels}), {10 * slices}) AS borders"))
     )
-    return {tree_count: np.array(borders) for tree_count, borders in quantiles.collect()}
+    return uncut | {tree_count: np.array(borders) for tree_count, borders in quantiles.collect()}
 
 
 def _sorted_runs(
@@ -67,13 +76,15 @@ def _sorted_runs(
         is_positive = kept[0].to_numpy() == 1
         margins = np.full(batch.size, member.base_margin, dtype=np.float64)
         runs = []
-        for tree_count, tree in enumerate(member.trees, start=1):
+        for tree_count, tree in enumerate(member.trees[: max(borders)], start=1):
             margins += batch.leaf_values(tree)
+            if tree_count not in borders:
+                continue
             distinct, place, scored = np.unique(
                 margins.round(_DECIMALS), return_inverse=True, return_counts=True
             )
             positives = np.bincount(place[is_positive], minlength=len(distinct))
-            slice_of = np.searchsorted(borders.get(tree_count, []), distinct)
+            slice_of = np.searchsorted(borders[tree_count], distinct)
             slices, starts = np.unique(slice_of, return_index=True)
             offsets = np.append(starts, len(distinct))
             packed = (distinct, scored.astype(np.int32), positives.astype(np.int32))
@@ -90,13 +101,11 @@ def _sorted_runs(
 
 
 def _summarise_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the runs of one slice as they stream by, holding only its distinct margins."""
-    margins = scored = positives = np.empty(0)
-    for runs in batches:
-        so_far = np.append(margins, runs["margins"].flatten())
-        margins, place = np.unique(so_far, return_inverse=True)
-        scored = np.bincount(place, np.append(scored, runs["scored"].flatten()))
-        positives = np.bincount(place, np.append(positives, runs["positives"].flatten()))
+    """Merge the runs of one slice with a single sort."""
+    runs = pa.concat_batches(list(batches))
+    margins, place = np.unique(runs["margins"].flatten(), return_inverse=True)
+    scored = np.bincount(place, runs["scored"].flatten())
+    positives = np.bincount(place, runs["positives"].flatten())
     negatives = scored - positives
     losses = positives * np.logaddexp(0, -margins) + negatives * np.logaddexp(0, margins)
     yield pa.record_batch(

@@ -91,8 +91,13 @@ class RiskModel:
 
     @cached_property
     def fingerprint(self) -> str:
-        """A hash of the content, which names the model in the champion registry."""
-        return hashlib.sha256(json.dumps(self._records(), sort_keys=True).encode()).hexdigest()[:32]
+        """A hash of the content, which names the model in the champion registry.
+
+        Numbers are rounded first, because their last digits depend on the order of summation.
+        """
+        exact = json.dumps(self._records())
+        rounded = json.loads(exact, parse_float=lambda text: round(float(text), 8) + 0.0)
+        return hashlib.sha256(json.dumps(rounded, sort_keys=True).encode()).hexdigest()[:32]
 
     def _records(self) -> list[dict[str, Any]]:
         return [
@@ -120,4 +125,4 @@ def _member(record: Mapping[str, Any]) -> Member:
         return Node(**{**fields, "threshold": threshold})
 
     trees = [[node(fields) for fields in tree] for tree in record["trees"]]
-    return Member(record["base_margin"], trees, [Knot(**knot) for knot in record["knots"]])
+    return Member(record["base_margin"], trees, [Knot(**knot) for knot in record.get("knots", [])])

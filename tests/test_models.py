@@ -9,12 +9,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.ml import explain
+from riskframe.ml import boosting, explain
+from riskframe.ml import learning_curve as curves
 from riskframe.ml import model as model_format
 from riskframe.ml.boosting import BoostingSettings, Trainer
 from riskframe.ml.learning_curve import learning_curve
 from riskframe.ml.model import Knot, Member, Node, RiskModel
 from riskframe.ml.scoring import score
+from riskframe.operators.encoding import fit_encoding
 from riskframe.plans import deployed
 from riskframe.plans.features_sql import FEATURE_TABLE
 from riskframe.readmission import FEATURES
@@ -142,7 +144,10 @@ def test_the_saved_models_attributions_and_their_ranking(spark, tiny_dir):
 
 
 @pytest.mark.parametrize("rows_per_slice", [20, 1_000_000])
-def test_learning_curve_equals_counting_pairs(spark, member, cases, as_if_large, rows_per_slice):
+def test_learning_curve_equals_counting_pairs(
+    spark, member, cases, as_if_large, rows_per_slice, monkeypatch
+):
+    monkeypatch.setattr(curves, "_BORDERS_PER_PASS", len(cases) // 20 * 3)
     found = learning_curve(small_table(spark, cases, SCHEMA), member, "label", rows_per_slice)
     positive = np.array([row["label"] == 1 for row in cases])
     expected = []
@@ -170,16 +175,16 @@ def test_an_oversized_model_is_refused(spark, member, monkeypatch):
 
 @pytest.fixture(scope="module")
 def planted(spark):
-    """Risk is high where ``x`` is missing or ``kind`` is rare, and rises with ``x`` elsewhere."""
+    """Risk is high where ``x`` is missing or ``kind`` is null, and rises with ``x`` elsewhere."""
     return (
         spark.range(6000)
         .selectExpr(
             "id",
             "nullif(pmod(hash(id, 1), 6), 5) AS x",
-            "if(id % 7 = 0, string(id), chr(97 + pmod(hash(id, 2), 3))) AS kind",
-            "string(id) AS all_rare",
+            "if(id % 7 = 0, NULL, chr(97 + pmod(hash(id, 2), 3))) AS kind",
+            "string(NULL) AS all_null",
         )
-        .withColumn("risk", F.expr("double(if(x IS NULL OR kind < 'a', 0.9, 0.1 + x / 10))"))
+        .withColumn("risk", F.expr("double(if(x IS NULL OR kind IS NULL, 0.9, 0.1 + x / 10))"))
         .withColumn("y", F.expr("int(pmod(hash(id, 3), 1000) < 1000 * risk)"))
     )
 
@@ -187,11 +192,11 @@ def planted(spark):
 @pytest.fixture(scope="module")
 def trainer(planted):
     settings = BoostingSettings(trees=4, depth=3)
-    return Trainer(planted, ["x", "kind", "all_rare"], "y", "id", settings, folds=3)
+    return Trainer(planted, ["x", "kind", "all_null"], "y", "id", settings, folds=3)
 
 
 def test_exported_trees_score_as_mllib_does(planted, trainer):
-    exported, held_out = trainer._fit_without(0)
+    exported, held_out = trainer._fit_without(trainer._dealt_vectors(), 0)
     ours = {round(p, 12) for (p,) in rows(score(planted, RiskModel([exported]), []), "probability")}
     assert {round(p, 12) for (p,) in rows(held_out, "probability")} == ours
     for tree in exported.trees:
@@ -222,3 +227,40 @@ def test_too_little_data_is_refused(planted):
         Trainer(planted.limit(0), ["x"], "y", "id")
     with pytest.raises(ValueError, match="too few rows"):
         Trainer(planted.where("id < 4"), ["x"], "y", "id", BoostingSettings(1)).fit_calibrated()
+
+
+@pytest.fixture(scope="module")
+def rare_codes(spark):
+    """Two codes of 25 rows in 30,000, one always and one never positive, and many single ones."""
+    code = "CASE WHEN id < 25 THEN 'risky' WHEN id < 50 THEN 'safe' WHEN id < 60 THEN string(id)"
+    label = "if(id < 50, int(id < 25), int(id % 2)) AS y"
+    return spark.range(30_000).selectExpr("id", f"{code} ELSE 'usual' END AS code", label)
+
+
+def test_every_category_is_learned_however_rare(spark, rare_codes):
+    model = Trainer(rare_codes, ["code"], "y", "id", BoostingSettings(trees=2, depth=2)).fit()
+    shared = rows(fit_encoding(rare_codes, ["code"]), "code", "category")
+    assert list(enumerate(model.encoding["code"])) == shared and len(shared) == 13
+    new = frame(spark, "id int, code string", enumerate(["risky", "safe", "usual", "unseen", None]))
+    risky, safe, *others = [risk for _, risk in rows(score(new, model, ["id"]), "id", "probability")]
+    assert risky > 0.8 and safe < 0.2 and others == pytest.approx([0.5] * 3, abs=0.01)
+
+
+def test_too_many_categories_are_refused_rather_than_merged(rare_codes, monkeypatch):
+    monkeypatch.setattr(boosting, "_MAX_CATEGORIES", 12)
+    with pytest.raises(ValueError, match="more than 12 categories"):
+        Trainer(rare_codes, ["code"], "y", "id")
+
+
+def test_a_category_for_every_row(spark):
+    unique = spark.range(40).selectExpr("id", "string(id) AS code", "int(id % 2) AS y")
+    [member] = Trainer(unique, ["code"], "y", "id", BoostingSettings(1, 1)).fit().members
+    assert [node.cover for node in member.trees[0]] == [40, 20, 20]
+
+
+def test_a_plain_fit_deals_no_folds_and_its_hash_ignores_partitioning(planted, monkeypatch):
+    monkeypatch.delattr(boosting, "with_fold")
+    monkeypatch.setattr(boosting, "_MIN_ROWS_PER_TASK", 100)
+    layouts = [planted.coalesce(1), planted.repartition(4)]
+    fits = [Trainer(df, ["x", "kind"], "y", "id", BoostingSettings(3, 2)).fit() for df in layouts]
+    assert fits[0].fingerprint == fits[1].fingerprint
