@@ -5,14 +5,13 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.jobs import modelling
+from riskframe.jobs import modelling, validation
 from riskframe.jobs.features import build_features
 from riskframe.jobs.registry import Registry
-from riskframe.jobs.validation import validate
-from riskframe.jobs.vocabularies import export_vocabularies
+from riskframe.jobs.vocabularies import export_counted
 from riskframe.ml.boosting import BoostingSettings
 from riskframe.operators.splits import with_side
-from riskframe.readmission import LABEL, STAY
+from riskframe.readmission import DIAGNOSES, LABEL, MONITORED, STAY
 from riskframe.runtime import concurrently, small_table
 from riskframe.sources.store import Store
 
@@ -30,33 +29,48 @@ def run_end_to_end(
     baseline: DataFrame,
     store: Store,
     settings: BoostingSettings = BoostingSettings(),
+    strict: bool = False,
+    keep_champion: bool = False,
+    metric: str = "precision",
+    identified: DataFrame | None = None,
 ) -> DataFrame:
     """Validate, build features, train, pick the champion and calibrate it.
 
     Returns ``run_summary``, the test metrics before and after calibration. If the population has
     drifted, only the validation report is published and the summary has no rows. All other
     output is published at once at the end, so a run that stops leaves the last one in place.
+
+    With ``strict``, a broken rule, drift or a death marked as readmitted stops the caller. The run
+    starts without a champion, unless ``keep_champion`` lets that of the store defend its title.
+    Features are built from ``identified``, which is needed if the ids of ``stays`` are unreliable.
     """
-    report = validate(stays, baseline, store)
-    drifted = [row.column_name for row in report.where("rule = 'drift' AND failed").collect()]
-    if drifted:
-        log.warning("Not training, because the population has drifted in %s", sorted(drifted))
+    counts = validation.count_values(stays, [*MONITORED, *DIAGNOSES])
+    report = validation.validate(stays, baseline, store, counts)
+    if strict:
+        validation.require_each_in_turn(report)
+    checks = report.collect()
+    if drifted := sorted(row.column_name for row in checks if row.rule == "drift" and row.failed):
+        log.warning("Not training, because the population has drifted in %s", drifted)
         return small_table(store.spark, [], _SUMMARY_SCHEMA)
 
     registry = Registry(store)
     with store.transaction():
-        features, _ = concurrently(
-            store.spark,
-            [lambda: build_features(stays, store), lambda: export_vocabularies(stays, store)],
-        )
+        if not keep_champion:
+            registry.start_afresh(modelling.DEFAULT_FAMILY)
+        steps = [
+            lambda: build_features(stays if identified is None else identified, store, strict),
+            lambda: export_counted(counts, store),
+        ]
+        features, _ = concurrently(store.spark, steps)
         split = with_side(features, STAY)
-        challenge = modelling.train_challenger(split, registry, settings)
-        modelling.publish_champion(split, challenge, registry)
-        return store.replace("run_summary", _summary(stays, features, store))
+        challenge = modelling.train_challenger(split, registry, settings, metric=metric)
+        if not modelling.publish_champion(split, challenge, registry):
+            raise LookupError(f"The model of champion {challenge.champion_hash} is missing")
+        return store.replace("run_summary", _summary(checks[0].checked_rows, features, store))
 
 
-def _summary(stays: DataFrame, features: DataFrame, store: Store) -> DataFrame:
+def _summary(input_rows: int, features: DataFrame, store: Store) -> DataFrame:
     rows, positives = features.agg(F.count("*"), F.sum(LABEL)).first()
-    counts = {"input_rows": stays.count(), "feature_rows": rows, "feature_positives": positives}
+    counts = {"input_rows": input_rows, "feature_rows": rows, "feature_positives": positives}
     stages = store.read("calibration_report").withColumnRenamed("scored", "test_rows").collect()
     return small_table(store.spark, [counts | stage.asDict() for stage in stages], _SUMMARY_SCHEMA)

@@ -85,7 +85,7 @@ def feature_table(stays: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     ``keep`` names further columns of the stay to carry along.
     """
-    sound = _judged_stays(stays, keep).where(F.col("is_sound") & ~expired())
+    sound = judged_stays(stays, keep).where(F.col("is_sound") & ~expired())
     return sound.select(*FEATURE_TABLE_COLUMNS, *keep)
 
 
@@ -115,7 +115,7 @@ def build_features(stays: DataFrame, store: Store, strict: bool = False) -> Data
         .otherwise("features")
     )
     with store.transaction():
-        store.route(_judged_stays(stays, ["readmitted"]), target, tables)
+        store.route(judged_stays(stays, ["readmitted"]), target, tables)
         quarantined = store.read("quarantined_stays")
         left_out = store.read("expired_stays").unionByName(quarantined.select(outcome))
         deaths = store.replace("expired_outcomes", expired_outcomes(left_out))
@@ -126,14 +126,13 @@ def build_features(stays: DataFrame, store: Store, strict: bool = False) -> Data
     return store.read("features")
 
 
-def _judged_stays(stays: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Every distinct stay with its features and label, ``is_sound`` or else its ``broken_rules``.
+def judge_each(stays: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """What a row tells on its own: features, label, and ``is_sound`` or else its ``broken_rules``.
 
-    Earlier stays are counted before any stay is removed. The medicines are reduced to their
-    count first, which halves the width of the one shuffle.
+    The medicines are reduced to their count, which halves the width of a later shuffle.
     """
     sound = is_sound(F.col(MEDICINE_COUNT))
-    narrow = stays.withColumn(MEDICINE_COUNT, medicine_count()).select(
+    return stays.withColumn(MEDICINE_COUNT, medicine_count()).select(
         STAY,
         PATIENT,
         *RECORDED_FEATURES,
@@ -143,4 +142,8 @@ def _judged_stays(stays: DataFrame, keep: Sequence[str]) -> DataFrame:
         sound.alias("is_sound"),
         F.when(~sound, broken_rules(STAY_RULES)).alias("broken_rules"),
     )
-    return with_prior_count(narrow, PATIENT, STAY, PRIOR_STAYS)
+
+
+def judged_stays(stays: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """:func:`judge_each` distinct stay, and count its earlier stays before any is removed."""
+    return with_prior_count(judge_each(stays, keep), PATIENT, STAY, PRIOR_STAYS)

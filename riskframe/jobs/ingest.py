@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.history import with_prior_count
 from riskframe.operators.joins import Lookup
-from riskframe.operators.versions import newer_versions
+from riskframe.operators.versions import latest_versions, newer_versions
 from riskframe.readmission import PATIENT, PRIOR_STAYS, STAY, STAY_COLUMNS, STAY_TYPES, VERSION
 from riskframe.runtime import pin
 from riskframe.sources import delimited
@@ -35,14 +35,40 @@ def load_stay_files(files: DataFrame, store: Store) -> DataFrame:
     return store.read("loaded_stays")
 
 
-def load_stay_export(path: str, store: Store) -> DataFrame:
-    """Replace ``exported_stays`` by the headed CSV files at a path, folder or pattern.
+def load_stay_export(
+    path: str,
+    store: Store,
+    table: str = "exported_stays",
+    quarantine: str = "quarantined_export_lines",
+) -> DataFrame:
+    """Replace ``table`` by the headed CSV files at a path, folder or pattern.
 
-    Unreadable lines go to ``quarantined_export_lines``.
+    Unreadable lines go to ``quarantine``, with their file and the reason.
     """
     parsed = delimited.read_csv(store.spark, path, STAY_TYPES)
-    _store_lines(parsed, store, "exported_stays", "quarantined_export_lines", append=False)
-    return store.read("exported_stays")
+    _store_lines(parsed, store, table, quarantine, append=False)
+    return store.read(table)
+
+
+def identified_stays(loaded: DataFrame) -> DataFrame:
+    """One row for each id of loaded stays, as features need it.
+
+    Files may leave ids out or give one id to different stays; validation reports both. Rows without
+    an id have no place in a patient's history, and rivals are decided by a hash of their content.
+    """
+    named = loaded.select(*STAY_COLUMNS).dropna(subset=STAY)
+    hashed = named.withColumn("content", F.xxhash64(F.to_json(F.struct("*"))))
+    return latest_versions(hashed, STAY, ["content"]).drop("content")
+
+
+def stored_stays(store: Store) -> DataFrame:
+    """The current stays of a store or, if it keeps none, those that were loaded into it."""
+    if (current := current_stays(store)).exists():
+        return current.read().select(*STAY_COLUMNS)
+    for name in ("loaded_stays", "exported_stays"):
+        if name in store:
+            return identified_stays(store.read(name))
+    raise LookupError(f"No stays have been stored in {store.root}")
 
 
 def load_dictionary(
@@ -53,9 +79,14 @@ def load_dictionary(
     return store.replace("diagnosis_codes", entries)
 
 
+def current_stays(store: Store) -> KeyedTable:
+    """The stored table with the current version of every stay."""
+    return KeyedTable(store, "current_stays", [STAY])
+
+
 def open_current_stays(export: DataFrame, store: Store) -> KeyedTable:
-    """The stored table with the current version of every stay, started from the export if new."""
-    table = KeyedTable(store, "current_stays", [STAY])
+    """:func:`current_stays`, started from the export if new."""
+    table = current_stays(store)
     if not table.exists():
         table.upsert(export.select(*STAY_COLUMNS).distinct().selectExpr("*", *_NO_VERSION))
     return table
@@ -83,10 +114,11 @@ def open_prior_counts(export: DataFrame, store: Store) -> KeyedTable:
 def refresh_prior_counts(counts: KeyedTable, messages: DataFrame) -> DataFrame:
     """Apply messages to the stored counts, and return the stays that are new or whose count moved.
 
-    Only patients who gain, lose or correct a stay are counted again.
+    Only patients who gain, lose or correct a stay are counted again. Any further columns of the
+    table are taken from the messages.
     """
     stored = counts.read()
-    arrivals = messages.select(STAY, PATIENT, *VERSION)
+    arrivals = messages.select([name for name in stored.columns if name != PRIOR_STAYS])
     changed = pin(newer_versions(arrivals, stored, STAY, VERSION))
     owners = changed.selectExpr(f"explode(array({PATIENT}, previous.{PATIENT})) AS {PATIENT}")
     bystanders = (

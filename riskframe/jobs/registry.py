@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskframe.ml.boosting import BoostingSettings
 from riskframe.ml.model import RiskModel
-from riskframe.operators.champion import champion_record, play_in_order
+from riskframe.operators.champion import champion_record, play_in_order, read_champions
 from riskframe.operators.versions import latest_versions
 from riskframe.runtime import small_table
 from riskframe.sources.store import Store
@@ -18,11 +18,18 @@ class Registry:
     """The tables ``champion_records`` and ``run_history`` of a store.
 
     ``first_records`` are the champions to start from, for as long as the store has none.
+    ``first_models`` has their trees, ``max_depth`` and ``learning_rate`` by ``model_hash``.
     """
 
-    def __init__(self, store: Store, first_records: DataFrame | None = None):
+    def __init__(
+        self,
+        store: Store,
+        first_records: DataFrame | None = None,
+        first_models: DataFrame | None = None,
+    ):
         self.store = store
         self._first_records = first_records
+        self._first_models = first_models
 
     def records(self) -> DataFrame:
         """The ``record_json`` of every family."""
@@ -32,11 +39,16 @@ class Registry:
             return self._first_records
         return small_table(self.store.spark, [], SCHEMAS["champion_records"])
 
-    def champion_hash(self, family: str) -> str | None:
-        """The hash in a family's record."""
-        own = self.records().where(F.col("family") == family)
-        found = own.select(F.get_json_object("record_json", "$.model_hash")).collect()
-        return found[0][0] if found else None
+    def champion_hash(self, family: str, metric: str = "precision") -> str | None:
+        """The hash in a family's record, or None if it has no readable one."""
+        own = read_champions(self.records().where(F.col("family") == family), metric).first()
+        return own and own.champion_hash
+
+    def start_afresh(self, family: str) -> None:
+        """Take a family's record and past runs out of the store, so that its next run wins."""
+        with self.store.transaction():
+            for name in {"champion_records", "run_history"} & set(self.store.names()):
+                self.store.replace(name, self.store.read(name).where(F.col("family") != family))
 
     def history(self) -> DataFrame:
         """Every run that was judged, the metric that it faced and whether it was promoted."""
@@ -69,7 +81,14 @@ class Registry:
     def load_model(self, model_hash: str) -> tuple[RiskModel, BoostingSettings] | None:
         """A kept model with its settings, or None if only its record was ever handed over."""
         name = f"model_{model_hash}"
-        if name not in self.store:
+        if name in self.store:
+            settings = BoostingSettings(**self.store.note(name))
+            return RiskModel.from_table(self.store.read(name)), settings
+        if self._first_models is None:
+            return None
+        given = self._first_models.where(F.col("model_hash") == model_hash)
+        grown = given.select(F.size("trees"), "max_depth", "learning_rate").first()
+        if grown is None:
             return None
-        settings = BoostingSettings(**self.store.note(name))
-        return RiskModel.from_table(self.store.read(name)), settings
+        trees, depth, rate = grown
+        return RiskModel.from_table(given), BoostingSettings(trees, depth, rate)

@@ -5,10 +5,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.operators.codes import top_codes
 from riskframe.operators.ordering import with_rank
+from riskframe.operators.reshape import value_counts
 from riskframe.readmission import DEMOGRAPHICS, DIAGNOSES
-from riskframe.runtime import concurrently
+from riskframe.runtime import concurrently, pin
 from riskframe.sources.store import Store
 
 # How many diagnosis codes a form offers.
@@ -17,9 +17,20 @@ LISTED_CODES = 100
 
 def export_vocabularies(stays: DataFrame, store: Store, codes: int = LISTED_CODES) -> None:
     """Replace ``valid_diag``, the most mentioned codes, and ``valid_<column>`` for demographics."""
+    export_counted(pin(value_counts(stays, [*DIAGNOSES, *DEMOGRAPHICS])), store, codes)
+
+
+def export_counted(counts: DataFrame, store: Store, codes: int = LISTED_CODES) -> None:
+    """:func:`export_vocabularies` from the value counts of the diagnoses and demographics."""
+
+    def values(name: str, *columns: str) -> DataFrame:
+        own = counts.where(F.col("column_name").isin(*columns) & F.col("category").isNotNull())
+        return own.withColumnRenamed("category", name)
+
+    totals = values("diag", *DIAGNOSES).groupBy("diag").agg(F.expr("sum(row_count) AS total_ct"))
     lists = {
-        "diag": top_codes(stays, DIAGNOSES, codes),
-        **{name: stays.select(name).dropna().distinct().orderBy(name) for name in DEMOGRAPHICS},
+        "diag": totals.orderBy(F.desc("total_ct"), "diag").limit(codes),
+        **{name: values(name, name).select(name).orderBy(name) for name in DEMOGRAPHICS},
     }
     write = partial(store.replace, file_format="csv")
     with store.transaction():

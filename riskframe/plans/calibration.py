@@ -12,9 +12,13 @@ from riskframe.sources.tables import read_table
 _RUN = ["model_id"]
 
 
-def top_label_ece(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the expected calibration error of each run's most likely class, in 5 and 10 bins."""
-    return calibration.top_label_ece(_class_scores(spark, data_dir), _RUN, bin_counts=(5, 10))
+def top_label_ece(spark: SparkSession, data_dir: str, bins: int | None = None) -> DataFrame:
+    """Give the expected calibration error of each run's most likely class, in 5 and 10 bins.
+
+    ``bins`` asks for another number of bins instead.
+    """
+    bin_counts = (bins,) if bins else (5, 10)
+    return calibration.top_label_ece(_class_scores(spark, data_dir), _RUN, bin_counts=bin_counts)
 
 
 def debiased_calibration_error(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,41 +4,53 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.jobs import validation
 from riskframe.operators import drift
+from riskframe.plans.inputs import read_stays
 from riskframe.readmission import MONITORED, PATIENT, STAY, STAY_COLUMNS
 from riskframe.sources.store import Store
-from riskframe.sources.tables import read_table
+from riskframe.sources.tables import read_baseline, read_table
 
 
 def drift_baseline_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stays_dir: str | None = None
 ) -> DataFrame:
     """Save the shares of the monitored columns as the baseline for later drift checks."""
-    stays = read_table(spark, data_dir, "encounters")
+    stays = read_stays(spark, data_dir, stays_dir)
     return validation.save_baseline(stays, Store(spark, output_dir))
 
 
 def drift_baseline_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    baseline_dir: str | None = None,
 ) -> DataFrame:
     """Fold the feed's deliveries into the baseline, without the stays it was first made from."""
-    baseline = read_table(spark, data_dir, "drift_baseline")
+    baseline = read_baseline(spark, data_dir, baseline_dir)
     feed = read_table(spark, data_dir, "encounter_feed")
     return validation.merge_into_baseline(baseline, feed, Store(spark, output_dir))
 
 
-def drift_gate(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def drift_gate(
+    spark: SparkSession,
+    data_dir: str,
+    strict: bool = False,
+    baseline_dir: str | None = None,
+    stays_dir: str | None = None,
+) -> DataFrame:
     """Hold the stays against the baseline before modelling; ``strict`` stops on drift."""
-    stays = read_table(spark, data_dir, "encounters")
-    report = drift.drift_report(stays, read_table(spark, data_dir, "drift_baseline"), MONITORED)
+    stays = read_stays(spark, data_dir, stays_dir)
+    report = drift.drift_report(stays, read_baseline(spark, data_dir, baseline_dir), MONITORED)
     if strict:
         drift.require_stable(report)
     return report
 
 
-def drift_gate_by_batch(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def drift_gate_by_batch(
+    spark: SparkSession, data_dir: str, strict: bool = False, baseline_dir: str | None = None
+) -> DataFrame:
     """Decide for each delivery whether it has drifted too far to use; ``strict`` stops if so."""
     feed = read_table(spark, data_dir, "encounter_feed")
-    report = validation.drift_by_delivery(feed, read_table(spark, data_dir, "drift_baseline"))
+    report = validation.drift_by_delivery(feed, read_baseline(spark, data_dir, baseline_dir))
     if strict:
         drift.require_stable(report, ["batch_id"])
     return report

@@ -45,35 +45,36 @@ def bootstrap_metric_intervals(spark: SparkSession, data_dir: str, seed: int = S
     return metric_intervals(_scores(spark, data_dir), _RUN, seed=seed)
 
 
-def champion_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def champion_decisions(spark: SparkSession, data_dir: str, metric: str = "precision") -> DataFrame:
     """Judge each run on its own against its family's stored champion, changing nothing."""
     records = read_table(spark, data_dir, "champion_records")
-    return champion.judge_runs(_measured_runs(spark, data_dir), records).selectExpr(
+    return champion.judge_runs(_measured_runs(spark, data_dir), records, metric).selectExpr(
         "model_id",
         "family",
-        "precision AS challenger_precision",
-        "champion_metric AS champion_precision",
+        f"{metric} AS challenger_{metric}",
+        f"champion_metric AS champion_{metric}",
         "decision",
         "winner_hash",
     )
 
 
 def champion_registry_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, metric: str = "precision"
 ) -> DataFrame:
     """Play each family's runs in order against its champion, and store who reigns at the end."""
     registry = Registry(Store(spark, output_dir), read_table(spark, data_dir, "champion_records"))
-    registry.apply(_measured_runs(spark, data_dir))
+    registry.apply(_measured_runs(spark, data_dir), metric)
     wins = (
         registry.history()
         .where("promoted")
         .groupBy("family")
         .agg(
-            F.expr("max_by(model_id, precision) AS model_id"),
+            F.max_by("model_id", metric).alias("model_id"),
             F.expr("count(*) AS promotions"),
         )
     )
-    reigning = champion.read_champions(registry.records()).toDF("family", "model_hash", "precision")
+    reigning = champion.read_champions(registry.records(), metric)
+    reigning = reigning.toDF("family", "model_hash", metric)
     return reigning.join(wins, "family", "left").fillna(0, subset=["promotions"])
 
 

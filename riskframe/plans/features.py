@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.flags import differs_from
 from riskframe.jobs import features
+from riskframe.jobs.feature_refresh import CurrentFeatures
 from riskframe.operators import encoding, splits
 from riskframe.operators.history import with_prior_count
+from riskframe.plans.inputs import read_features, read_stays
 from riskframe.readmission import (
     CATEGORICAL_FEATURES,
     DIAGNOSES,
@@ -27,17 +29,34 @@ from riskframe.sources.tables import read_table
 
 
 def feature_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    stays_dir: str | None = None,
 ) -> DataFrame:
     """Write the features and label of every valid stay that the patient survived."""
-    stays = read_table(spark, data_dir, "encounters")
+    stays = read_stays(spark, data_dir, stays_dir)
     return features.build_features(stays, Store(spark, output_dir), strict)
 
 
-def select_mini_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_refresh_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Apply the feed to the stored stays and their feature table, ready to train on."""
+    export = read_table(spark, data_dir, "encounters")
+    current = CurrentFeatures.open(export, Store(spark, output_dir))
+    current.apply(read_table(spark, data_dir, "encounter_feed"))
+    return current.read()
+
+
+def select_mini_features(
+    spark: SparkSession, data_dir: str, stays_dir: str | None = None
+) -> DataFrame:
     """Give the slim model's seven features and the label of every row of the feature table."""
-    table = features.feature_table(read_table(spark, data_dir, "encounters"))
-    return table.select(STAY, *MINI_FEATURES, LABEL)
+    judged = features.judge_each(read_stays(spark, data_dir, stays_dir))
+    usable = judged.where(F.col("is_sound") & ~expired())
+    return usable.select(STAY, *MINI_FEATURES, LABEL).distinct()
 
 
 def cohort_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -95,9 +114,9 @@ def encode_categories(
     return store.replace("category_encoding", codes.withColumnRenamed("row_count", "stays"))
 
 
-def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_vectors(spark: SparkSession, data_dir: str, stays_dir: str | None = None) -> DataFrame:
     """Give every row of the feature table as one numeric vector next to its label."""
-    table = pin(features.feature_table(read_table(spark, data_dir, "encounters")))
+    table = pin(read_features(spark, data_dir, stays_dir))
     codes = encoding.fit_encoding(table, CATEGORICAL_FEATURES)
     encoded = encoding.apply_encoding(table, codes, CATEGORICAL_FEATURES)
     return encoding.assemble(encoded, FEATURES).selectExpr(STAY, "features", f"{LABEL} AS label")

@@ -3,18 +3,47 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.jobs import ingest
+from riskframe.jobs.intake import take_in
 from riskframe.readmission import DECLARED_TYPES
-from riskframe.sources.delimited import check_csv_columns, whole_files
+from riskframe.sources.delimited import check_csv_columns, check_stored_csv_columns, whole_files
 from riskframe.sources.store import Store
 from riskframe.sources.tables import read_table
 
 
 def ingest_encounter_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stays_csv: str | None = None
 ) -> DataFrame:
-    """Load delivered CSV files into one typed table, and set unreadable lines aside."""
-    files = read_table(spark, data_dir, "extract_files")
-    return ingest.load_stay_files(files, Store(spark, output_dir))
+    """Load delivered CSV files into one typed table, and set unreadable lines aside.
+
+    The files are those of the table ``extract_files``, or the ones at ``stays_csv``.
+    """
+    store = Store(spark, output_dir)
+    if stays_csv:
+        return ingest.load_stay_export(stays_csv, store)
+    return ingest.load_stay_files(read_table(spark, data_dir, "extract_files"), store)
+
+
+def file_intake_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stays_csv: str | None = None,
+    history_csv: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Load a folder of CSV files, save the history's baseline, and check both against it.
+
+    The delivery lies at ``stays_csv``, by default the data folder's ``delivery``. The history is
+    the table ``encounters``, or the files at ``history_csv``. Later jobs take ``output_dir`` as
+    their ``stays_dir`` and ``baseline_dir``.
+    """
+    store = Store(spark, output_dir)
+    if history_csv:
+        tables = ("history_stays", "quarantined_history_lines")
+        history = ingest.load_stay_export(history_csv, store, *tables)
+    else:
+        history = read_table(spark, data_dir, "encounters")
+    return take_in(stays_csv or f"{data_dir}/delivery", history, store, strict)
 
 
 def ingest_code_dictionary(
@@ -35,8 +64,12 @@ def ingest_code_dictionary(
     return ingest.load_dictionary(files, Store(spark, output_dir), encoding)
 
 
-def file_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_schema_check(
+    spark: SparkSession, data_dir: str, stays_csv: str | None = None
+) -> DataFrame:
     """Check every delivered file for the declared columns and their types, to find bad senders."""
+    if stays_csv:
+        return check_stored_csv_columns(spark, stays_csv, DECLARED_TYPES)
     return check_csv_columns(read_table(spark, data_dir, "extract_files"), DECLARED_TYPES)
 
 

@@ -18,25 +18,34 @@ from riskframe.readmission import (
     medicine_count,
 )
 from riskframe.runtime import pin
-from riskframe.sources.delimited import parse_csv
+from riskframe.sources.delimited import parse_csv, read_csv
 from riskframe.sources.store import Store
-from riskframe.sources.tables import read_table, table_path
+from riskframe.sources.tables import read_baseline, read_table, table_path
 
 
 def validation_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    stays_csv: str | None = None,
+    baseline_dir: str | None = None,
 ) -> DataFrame:
     """Check delivered files against the declared schema and the population baseline.
 
-    The full report is always written. With ``strict``, any failure then stops the caller.
+    The files are those of the table ``extract_files``, or the ones at ``stays_csv``. The full
+    report is always written. With ``strict``, any failure then stops the caller.
     """
-    lines = parse_csv(read_table(spark, data_dir, "extract_files"), STAY_TYPES)
+    if stays_csv:
+        lines = read_csv(spark, stays_csv, STAY_TYPES)
+    else:
+        lines = parse_csv(read_table(spark, data_dir, "extract_files"), STAY_TYPES)
     stays = pin(lines.select("reason", *DECLARED_TYPES)).where("reason IS NULL")
-    baseline = read_table(spark, data_dir, "drift_baseline")
+    baseline = read_baseline(spark, data_dir, baseline_dir)
     report = validation.validate(stays, baseline, Store(spark, output_dir))
     if strict:
         validation.require_valid(report)
-    return report
+    return report.drop("checked_rows")
 
 
 def stored_column_check(spark: SparkSession, data_dir: str) -> DataFrame:

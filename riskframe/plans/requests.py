@@ -8,7 +8,7 @@ from riskframe.operators.drift import drift_report
 from riskframe.operators.encoding import unseen_categories
 from riskframe.readmission import CATEGORICAL_FEATURES, FEATURES, MONITORED
 from riskframe.sources.store import Store
-from riskframe.sources.tables import read_model, read_table
+from riskframe.sources.tables import read_baseline, read_model, read_table
 
 
 def batch_scoring_job(
@@ -47,11 +47,11 @@ def unseen_request_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_drift(spark: SparkSession, data_dir: str, baseline_dir: str | None = None) -> DataFrame:
     """Check for each UTC day whether the patients being scored still resemble the baseline."""
     accepted = serving.accepted_requests(_requests(spark, data_dir), ["sent_at", *MONITORED])
     dated = accepted.withColumn("sent_date", utc_date("sent_at"))
-    baseline = read_table(spark, data_dir, "drift_baseline")
+    baseline = read_baseline(spark, data_dir, baseline_dir)
     report = drift_report(dated, baseline, MONITORED, by=["sent_date"])
     return report.withColumnRenamed("total_rows", "requests")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.sources.store import Store
-from riskframe.sources.tables import read_model, read_table, stream_table
+from riskframe.sources.tables import read_baseline, read_model, stream_table
 from riskframe.streaming import requests, scores, stays
 from riskframe.streaming.running import StreamOptions
 
@@ -66,11 +66,12 @@ def stream_drift_monitor(
     data_dir: str,
     output_dir: str | None = None,
     options: StreamOptions = StreamOptions(),
+    baseline_dir: str | None = None,
 ) -> DataFrame:
     """Watch arriving stays for drift from the baseline, over a sliding window of seven days."""
     store = Store(spark, output_dir)
     feed = stream_table(spark, data_dir, "encounter_feed")
-    baseline = read_table(spark, data_dir, "drift_baseline")
+    baseline = read_baseline(spark, data_dir, baseline_dir)
     stays.start_drift_monitor(feed, baseline, store, options).awaitTermination()
     return stays.window_drift(store).read()
 

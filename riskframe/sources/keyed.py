@@ -27,6 +27,11 @@ class KeyedTable:
         """Whether anything has been stored yet."""
         return self.name in self.store
 
+    def revision(self) -> str:
+        """A name for the present content, which every upsert changes."""
+        latest = self._changed if self._has_changes() else self.name
+        return self.store.folders(latest)[-1].removeprefix(self.store.root)
+
     def read(self) -> DataFrame:
         """The current row of every key."""
         base = self.store.read(self.name)

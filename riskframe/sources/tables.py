@@ -43,6 +43,21 @@ def read_model(spark: SparkSession, data_dir: str, model_dir: str | None = None)
     return RiskModel.from_table(read_table(spark, data_dir, "saved_model"))
 
 
+def read_champion_models(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The table ``champion_models``, if the data folder has the models behind its records."""
+    path = table_path(data_dir, "champion_models")
+    schema = f"model_hash string, max_depth int, learning_rate double, {MEMBER_SCHEMA}"
+    return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else None
+
+
+def read_baseline(spark: SparkSession, data_dir: str, baseline_dir: str | None = None) -> DataFrame:
+    """The data folder's drift baseline, or the one that a job saved in ``baseline_dir``."""
+    if baseline_dir:
+        saved = Store(spark, baseline_dir).read("drift_baseline")
+        return saved.select("column_name", "category", "row_count", "ratio")
+    return read_table(spark, data_dir, "drift_baseline")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:

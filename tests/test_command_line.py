@@ -1,6 +1,9 @@
+from inspect import signature
+
 import pytest
 
 from riskframe import __main__ as command_line
+from riskframe.ml.boosting import BoostingSettings
 from riskframe.ml.model import RiskModel
 from riskframe.plans.catalog import PLANS
 
@@ -34,3 +37,12 @@ def test_boosting_settings_are_options(tiny_dir, store):
     assert command_line.main(["explain_trained_model", tiny_dir, *options]) == 0
     [member] = RiskModel.from_table(store.read("explained_model")).members
     assert [len(tree) for tree in member.trees] == [3, 3]
+
+
+def test_training_defaults_to_the_full_model():
+    fitting = [name for name, plan in PLANS.items() if "settings" in signature(plan).parameters]
+    assert "training_job" in fitting
+    for name in fitting:
+        assert signature(PLANS[name]).parameters["settings"].default == BoostingSettings()
+        chosen = command_line._parser().parse_args([name, "data"])
+        assert (chosen.trees, chosen.depth) == (1000, 6)
