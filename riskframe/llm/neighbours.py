@@ -137,9 +137,10 @@ class NeighbourGraph:
             asks = wanted.groupBy("query", block).agg(F.collect_set("node").alias("others"))
             asks = lanes.join(asks.join(queries, "query"), ["block"], "inner")
             asks = asks.withColumn("lane", F.pmod(F.xxhash64("query"), "lanes"))
+            found = _scored(asks, served, beam, entry_points)
             merged = (
                 beams.select("query", "node", "score", F.lit(True).alias("visited"))
-                .union(_scored(asks, served, beam, entry_points).withColumn("visited", F.lit(False)))
+                .union(found.withColumn("visited", F.lit(False)))
                 .repartition("query")
                 .groupBy("query", "node")
                 .agg(F.max("score").alias("score"), F.max("visited").alias("visited"))

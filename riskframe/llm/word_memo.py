@@ -75,7 +75,8 @@ class WordMemo:
         asked = pc.index_in(pa.Table.from_batches(self._pages, schema)["word"], words)
         is_asked, known = asked.is_valid().to_numpy(), asked.drop_null().to_numpy()
         borders = np.cumsum([len(page) for page in self._pages], dtype=np.int64)
-        found = [page["ids"].filter(at) for page, at in zip(self._pages, np.split(is_asked, borders))]
+        masks = np.split(is_asked, borders)
+        found = [page["ids"].filter(mask) for page, mask in zip(self._pages, masks)]
         missing = np.delete(np.arange(len(words)), known)
         new = words.take(missing)
         for part in arrays.text_portions(new, 256 << 10):

@@ -30,7 +30,7 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, small_dir, tmp_pa
     assert bag(tokens) == bag((n, found, len(found), True) for n, found in ids.items())
 
 
-def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, tiny_dir, tmp_path, monkeypatch):
+def test_a_stopped_run_skips_its_complete_stages(spark, tiny_dir, tmp_path, monkeypatch):
     calls = []
 
     def stage(session, docs, data_dir):

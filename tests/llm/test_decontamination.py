@@ -15,6 +15,11 @@ def measured(spark, rows, items):
     return contamination(documents(spark, rows, clashing=True), benchmark).select(*RESULTS)
 
 
+def check(spark, rows, items):
+    expected = brute_force.contamination(rows, items)
+    assert bag(measured(spark, rows, items).collect()) == bag(expected)
+
+
 def test_a_twentieth_of_the_words_is_enough(spark):
     item = prose("item", 13)
     rows = [
@@ -33,14 +38,15 @@ def test_a_twentieth_of_the_words_is_enough(spark):
 def test_a_tiny_vocabulary_matches_brute_force(spark, lengths):
     items = [(n, prose(f"item{n}", length, 2)) for n, length in enumerate(lengths * 2)]
     rows = [(n, prose(n, n * n, 2)) for n in range(30)]
-    assert bag(measured(spark, rows, items).collect()) == bag(brute_force.contamination(rows, items))
+    check(spark, rows, items)
 
 
 def test_odd_rows_and_a_benchmark_too_large_to_broadcast(spark, as_if_large):
     item = prose("item", 30)
-    items = [(1, item), (1, item), (None, prose("x", 13)), (2, None), (3, "?!"), (4, "Zwölf"), (5, "é")]
+    items = [(1, item), (1, item), (None, prose("x", 13))]
+    items += [(2, None), (3, "?!"), (4, "Zwölf"), (5, "é")]
     rows = [*odd_rows(item), (1, prose("x", 14)), (2, f"{prose('long', 100_000)} {item}")]
-    assert bag(measured(spark, rows, items).collect()) == bag(brute_force.contamination(rows, items))
+    check(spark, rows, items)
 
 
 def test_empty_tables(spark):

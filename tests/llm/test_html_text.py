@@ -13,6 +13,7 @@ from tests.llm.samples import bag, documents, prose, sample_table
 FIRST, SECOND, CHATTER = prose(1, 40), prose(2, 30), prose(3, 200)
 STORY = f"<h1>Title</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p><p>End.</p>"
 EXPECTED = f"Title\n{FIRST}\nYes.\n{SECOND}\nEnd."
+SHREDS = "<p> </p> <div> </div> <article> <![ <! < > & &#x <a x \0".split()
 LINKS = "<ul>" + "<li><a href='/a'>Section</a>" * 8 + "</ul>"
 
 
@@ -49,7 +50,7 @@ def test_smoothing_keeps_levels_and_clustering_splits_at_the_gap():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <article> <![ <! < > & &#x <a x \0".split())))
+@given(st.lists(st.sampled_from(SHREDS)))
 def test_broken_markup_never_raises(parts):
     assert "\n\n" not in main_text("".join(parts))
 

@@ -42,7 +42,8 @@ def test_a_hot_line_and_odd_rows_with_any_filter_size(spark, as_if_large, keep,
 
 
 def test_few_unique_lines_are_suspected(spark):
-    rows = [(n, "\n".join([*(prose(10 * n + k, 6) for k in range(10)), NOTICE])) for n in range(300)]
+    unique = [prose(n, 6) for n in range(3000)]
+    rows = [(n, "\n".join([*unique[n::300], NOTICE])) for n in range(300)]
     texts = Corpus.of(documents(spark, rows), "text", "doc_id").rows
     assert 300 <= suspected_lines(texts, 20, 1 << 20).count() < 300 + 0.03 * 3000
 

@@ -26,7 +26,8 @@ def exact_neighbours(rows, queries, k):
 def recall(found, exact):
     assert len(found) == len(exact)
     hits = [row for row in found if (row.query_id, row.vec_id) in exact]
-    assert all(row.score == pytest.approx(exact[row.query_id, row.vec_id], abs=1e-12) for row in hits)
+    for row in hits:
+        assert row.score == pytest.approx(exact[row.query_id, row.vec_id], abs=1e-12)
     return len(hits) / len(exact)
 
 
@@ -35,10 +36,10 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     odd = [None, [], [0, 0], [1, None], [1, float("nan")], [1, float("inf")], [1, 0, 0]]
     table = vector_table(spark, [*rows, (None, [1, 0]), *enumerate(odd, 10)])
     found = NeighbourGraph.build(table).search(table.where("vec_id = 0 OR vec_id >= 10"), 5)
-    assert sorted(found.collect()) == [(0, 1, 3, 1.0), (0, 2, 4, 1.0), (0, 3, 1, 0), (0, 4, 2, -1.0)]
+    assert sorted(found.collect()) == [(0, 1, 3, 1), (0, 2, 4, 1), (0, 3, 1, 0), (0, 4, 2, -1)]
 
 
-@pytest.mark.parametrize(("ids", "expected"), [([], []), ([1, 2], [(1, 1, 2, 1.0), (2, 1, 1, 1.0)])])
+@pytest.mark.parametrize(("ids", "expected"), [([], []), ([1, 2], [(1, 1, 2, 1), (2, 1, 1, 1)])])
 def test_indexes_of_no_node_and_of_one(spark, ids, expected):
     table = vector_table(spark, [(n, [3.0, 4.0]) for n in ids])
     assert sorted(NeighbourGraph.build(table).search(table, 5).collect()) == expected

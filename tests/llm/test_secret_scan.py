@@ -34,10 +34,12 @@ def scan(spark, rows, **options):
 
 
 def test_known_forms_match_pythons_regular_expressions(spark):
-    parts = ["Token", "api_key", "ſecret", ": ", "=", '"', " ", "AKIA", "Q7" * 4, "0a1b2c3d", "😀", "\n"]
+    parts = ["Token", "api_key", "ſecret", ": ", "=", '"', " "]
+    parts += ["AKIA", "Q7" * 4, "0a1b2c3d", "😀", "\n"]
     rng = random.Random(3)
     rows = [(n, "".join(rng.choices(parts, k=200))) for n in range(300)]
-    rows += [(300, "token: token: abcdefgh"), (301, f"{prose(1, 50_000)} {'é passwd=hunter2 ' * 700}")]
+    rows += [(300, "token: token: abcdefgh")]
+    rows += [(301, f"{prose(1, 50_000)} {'é passwd=hunter2 ' * 700}")]
     rows += odd_rows("secret = 'hunter2'")
     assert bag(scan(spark, rows, classes=())) == bag((n, known_spans(text)) for n, text in rows)
 
@@ -86,6 +88,7 @@ def test_the_sample_corpus_digests_without_python(spark, small_dir):
     for row in rows:
         spans = known_spans(texts[row.doc_id])
         names = [":".join(map(str, span)) for span in spans]
-        assert [row[f"n_{kind}"] for kind in KNOWN] == [sum(s[0] == k for s in spans) for k in KNOWN]
+        for kind in KNOWN:
+            assert row[f"n_{kind}"] == sum(span[0] == kind for span in spans)
         assert row.base_sha256 == hashlib.sha256(",".join(names).encode()).hexdigest()
         assert [name for name in row.spans.split(",") if name in names] == names

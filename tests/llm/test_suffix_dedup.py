@@ -15,7 +15,8 @@ def check(spark, rows, length):
 
 def test_the_first_occurrence_stays_and_spans_count_code_points(spark):
     rows = [(2, "😀 a b\nc d é"), (1, "x a  b c d"), (3, "a b c x")]
-    found = {row.doc_id: row for row in remove_repeated_passages(documents(spark, rows), 4).collect()}
+    result = remove_repeated_passages(documents(spark, rows), min_words=4)
+    found = {row.doc_id: row for row in result.collect()}
     assert [found[n].text for n in (1, 2, 3)] == ["x a  b c d", "😀 é", "a b c x"]
     assert [found[n].repeated_spans for n in (1, 2, 3)] == [[(2, 10)], [(2, 9)], []]
     assert [found[n].removed_spans for n in (1, 2, 3)] == [[], [(2, 9)], []]
