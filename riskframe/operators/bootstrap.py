@@ -72,10 +72,10 @@ def rate_differences(
         for blocks in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
             yield from _block_differences(*blocks.to_pylist()[0].values(), resamples, level, seed)
 
-    keys = ["dimension", "category"]
     counts = aggregate_by_each(df, dimensions, _tallies(label), "dimension", inputs=[label])
     ranked = with_rank(counts.where("category IS NOT NULL"), ["dimension"], ["category"], "rank")
-    members = F.sort_array(F.collect_list(F.struct("rank", "category", _group(keys).alias("group"))))
+    group = _group(["dimension", "category"]).alias("group")
+    members = F.sort_array(F.collect_list(F.struct("rank", "category", group)))
     blocks = Lookup.of(ranked.groupBy("dimension", F.expr(f"rank div {_BLOCK}")).agg(members))
     seconds = blocks.narrowed(lambda table: table.toDF("dimension", "block_b", "b"))
     cores = df.sparkSession.sparkContext.defaultParallelism

@@ -40,7 +40,7 @@ DEATH = {"discharge_disposition_id": 11, "readmitted": ">30"}
 @pytest.mark.parametrize(
     "delivery, complaint",
     [
-        ([stay(3, **DEATH), stay(3, age="[0-10)")], "declared schema: delivery encounter_id unique$"),
+        ([stay(3, **DEATH), stay(3, age="[0-10)")], "schema: delivery encounter_id unique$"),
         ([stay(3, **DEATH), stay(4, age="[0-10)")], "drifted: delivery age drift$"),
         ([stay(3, **DEATH), stay(4)], "as readmitted: delivery readmitted expired_outcome$"),
     ],

@@ -68,7 +68,8 @@ def test_both_readers_keep_lines_that_equal_the_header(spark, tmp_path):
     for number, content in enumerate(contents):
         (tmp_path / f"{number}.csv").write_bytes(content.encode())
     files, columns = text_files(spark, *contents), ["id", "note", "reason", "line"]
-    expected = [(1, "a\rb", None, None)] * 200 + [(None, "note", "not_an_integer:id", "id,note")] * 200
+    expected = [(1, "a\rb", None, None)] * 200
+    expected += [(None, "note", "not_an_integer:id", "id,note")] * 200
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         stored = delimited.read_csv(spark, str(tmp_path), TYPES)
         for parsed in (delimited.parse_csv(files, TYPES), stored):

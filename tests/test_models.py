@@ -242,7 +242,7 @@ def test_every_category_is_learned_however_rare(spark, rare_codes):
     shared = rows(fit_encoding(rare_codes, ["code"]), "code", "category")
     assert list(enumerate(model.encoding["code"])) == shared and len(shared) == 13
     new = frame(spark, "id int, code string", enumerate(["risky", "safe", "usual", "unseen", None]))
-    risky, safe, *others = [risk for _, risk in rows(score(new, model, ["id"]), "id", "probability")]
+    risky, safe, *others = dict(rows(score(new, model, ["id"]), "id", "probability")).values()
     assert risky > 0.8 and safe < 0.2 and others == pytest.approx([0.5] * 3, abs=0.01)
 
 

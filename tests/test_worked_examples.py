@@ -21,7 +21,7 @@ def coded(*codes):
 # Stay 1 is exported twice. Patient 7 has two stays, stay 4 has no patient and ends in death.
 STAYS = [
     *[stay(1, patient_nbr=9, weight="[0-25)", insulin="Up", **coded("38.1", "38.1", "?"))] * 2,
-    stay(2, patient_nbr=7, race="Asian", weight=">200", readmitted="<30", **coded("V22", None, "?")),
+    stay(2, patient_nbr=7, race="Asian", weight=">200", readmitted="<30") | coded("V22", None, "?"),
     stay(3, patient_nbr=7, gender="Female", num_procedures=None, **coded(None, "V22", "V22")),
     stay(
         4,
@@ -61,7 +61,7 @@ def run(spark, tmp_path_factory):
         {**sent(None, 6), "body": json.dumps([])},
     ]
     feed = [*[message(1, 1, **coded("V22", "8", None))] * 2, message(2, 1, **known)]
-    runs = [{"model_id": n, "family": "f", "model_hash": str(n), "trained_at": START} for n in (2, 1)]
+    runs = [{"model_id": n, "family": "f", "trained_at": START} for n in (2, 1)]
     scores = "model_id bigint, encounter_id bigint, probability double, label int"
     entries = "diagnosis string, long_text string, short_text string"
     tables = {
