@@ -19,6 +19,7 @@ from riskframe.operators.joins import Lookup
 
 # Digits, ASCII letters and everything beyond ASCII.
 _WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
+_BITMAP_WORDS = 1 << 20
 
 
 def contamination(
@@ -49,6 +50,8 @@ def contamination(
     schemes = _Winnowing.covering(windows.table, gram_words)
     wanted = Lookup.of(reduce(DataFrame.union, (s.window_prints(windows.table) for s in schemes)))
     prints = _document_prints(corpus.rows, schemes, window_words)
+    if not wanted.is_small:
+        prints = _sifted(prints, wanted.table)
     hits = _hits_by_document(_extended(wanted.join(prints, ["fingerprint"], "inner")), windows)
 
     counted = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
@@ -157,6 +160,15 @@ def _document_prints(rows: DataFrame, schemes: list[_Winnowing], reach: int) ->
     )
 
 
+def _sifted(prints: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop fingerprints that cannot be wanted before they are shuffled, by a fixed-size bitmap."""
+    word = F.expr(f"pmod(shiftright(fingerprint, 6), {_BITMAP_WORDS})")
+    bit = "shiftleft(1L, int(fingerprint & 63))"
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.expr(f"bit_or({bit}) AS bits"))
+    probed = prints.withColumn("word", word).join(F.broadcast(bitmap), "word")
+    return probed.where(f"bits & {bit} != 0").drop("word", "bits")
+
+
 def _extended(hits: DataFrame) -> DataFrame:
     """The stretches around the hits, once per document, with the words at which they start."""
     start, length = F.col("position") - F.col("way.lead"), F.col("way.length")
