@@ -83,9 +83,12 @@ class ToxicityModel:
         )
         sample = _sample(rows, known.table, max_examples)
         model = cls(*_train_dictionaries(sample, max_openings), window_words)
-        evidence = known.join(rows, ["id"], "inner").select(
-            "id", "label", model._flag_counts(F.col("text")).alias("counts")
-        )
+        counts = model._flag_counts(F.col("text")).alias("counts")
+        if known.is_small:
+            evidence = known.join(rows, ["id"], "inner").select("id", "label", counts)
+        else:
+            # Compressing the unlabelled texts too is cheaper than shuffling all of them.
+            evidence = known.join(stored(rows.select("id", counts), "evidence"), ["id"], "inner")
         min_saving, weights = _calibrate(evidence.distinct())
         return replace(model, min_saving=min_saving, weights=weights)
 
