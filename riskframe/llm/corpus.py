@@ -60,16 +60,30 @@ class Corpus:
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder, which outlives executors."""
-    folder = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return _written(df, fresh_folder(df.sparkSession, purpose))
 
 
-def stored_step(df: DataFrame, purpose: str) -> DataFrame:
-    """Store one step of a loop, and let go of the shuffle files that led to it.
+class LoopTable:
+    """The state of a loop as a stored table, of which only the newest version takes up space."""
 
-    Spark frees a shuffle only once its plan is garbage collected, which may take half an hour.
-    """
-    table = stored(df, purpose)
-    df.sparkSession.sparkContext._jvm.System.gc()
-    return table
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._own_folder: str | None = None
+
+    def advance(self, df: DataFrame) -> DataFrame:
+        """Store the next version. What the call before returned can no longer be read."""
+        context = df.sparkSession.sparkContext
+        folder = fresh_folder(df.sparkSession, self._purpose)
+        table = _written(df, folder)
+        if self._own_folder:
+            path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self._own_folder)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+        self._own_folder = folder
+        # Spark frees a shuffle only once its plan is garbage collected, which may take long.
+        context._jvm.System.gc()
+        return table
+
+
+def _written(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm import arrays
-from riskframe.llm.corpus import stored, stored_step
+from riskframe.llm.corpus import LoopTable, stored
 from riskframe.operators.joins import Lookup
 
 _LISTS = "node long, others array<long>, scores array<float>"
@@ -76,8 +76,9 @@ class NeighbourGraph:
         groups = [F.pmod(F.xxhash64("node", F.lit(n)), max(1, n_nodes // degree)) for n in (1, 2)]
         meetings = nodes.select(F.explode(F.array(*groups)).alias("hub"), "node")
         graph = vectors.sparkSession.createDataFrame([], _LISTS).limit(0)
+        versions = LoopTable("graph")
         for _ in range(max_passes):
-            graph = stored_step(_improved(graph, meetings, nodes, degree, n_blocks), "graph")
+            graph = versions.advance(_improved(graph, meetings, nodes, degree, n_blocks))
             meetings = _neighbourhoods(graph, 2 * degree)
             [(changed,)] = graph.agg(F.sum("changed")).collect()
             if (changed or 0) <= min_change * degree * n_nodes:
@@ -132,7 +133,7 @@ class NeighbourGraph:
         )
         wanted = queries.select("query", F.col("query").alias("node"))
         beams = queries.sparkSession.createDataFrame([], "query long, node long, score float")
-        beams, entry_points = beams.limit(0), _ENTRY_POINTS
+        beams, entry_points, versions = beams.limit(0), _ENTRY_POINTS, LoopTable("beams")
         while True:
             asks = wanted.groupBy("query", block).agg(F.collect_set("node").alias("others"))
             asks = lanes.join(asks.join(queries, "query"), ["block"], "inner")
@@ -146,7 +147,7 @@ class NeighbourGraph:
                 .agg(F.max("score").alias("score"), F.max("visited").alias("visited"))
             )
             best = _first(merged, ["query"], [F.desc("score"), F.col("node")], beam)
-            beams, entry_points = stored_step(best, "beams"), 0
+            beams, entry_points = versions.advance(best), 0
             frontier = beams.where("NOT visited").select("query", "node")
             if frontier.isEmpty():
                 return beams
