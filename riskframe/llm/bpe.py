@@ -11,6 +11,7 @@ import codecs
 import json
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -34,13 +35,21 @@ _DECODE_BLOCK = 1 << 16
 
 
 def encode(
-    docs: DataFrame, tokenizer_file: str, text_column: str = "text", ids_column: str = "token_ids"
+    docs: DataFrame,
+    tokenizer_file: str,
+    text_column: str = "text",
+    ids_column: str = "token_ids",
+    decoded_column: str | None = None,
+    packed: bool = False,
 ) -> DataFrame:
     """Add the token ids of each whole text, as the ``tokenizers`` library gives them.
 
+    They are a list or, if ``packed``, the bytes of little-endian unsigned 32-bit integers. With
+    ``decoded_column`` they are also decoded again, which saves :func:`decoded` a Python worker.
+
     No special tokens are added, but their strings in a text become their ids. Null and empty texts
-    get an empty list. Each row is encoded on its own, whatever its other columns hold, and a
-    column named ``ids_column`` is replaced.
+    get no ids. Each row is encoded on its own, whatever its other columns hold, and input columns
+    named like a result are replaced.
     """
     file = Path(tokenizer_file).read_text(encoding="utf-8")
     require_byte_level(json.loads(file))
@@ -51,15 +60,23 @@ def encode(
         encoder = Encoder(json.loads(content), pattern)
         return WordMemo(encoder.encode, encoder.special_ids)
 
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf(f"ids {'binary' if packed else 'array<int>'}, text string")
+    def transduce(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = decoded_column and Decoder(token_bytes(json.loads(shared.value["file"])))
         for texts in batches:
             for part in arrays.text_portions(texts, PORTION_BYTES):
-                yield WordMemo.of_worker(shared, new_memo).encode(texts[part])
+                ids = WordMemo.of_worker(shared, new_memo).encode(texts[part])
+                text = decoder.decode_all(ids) if decoder else pa.nulls(len(ids), pa.string())
+                if packed:
+                    ids = arrays.cut_bytes(ids.values.to_numpy(), ids.offsets.to_numpy())
+                    ids = ids.cast(pa.binary())
+                yield pa.StructArray.from_arrays([ids, text], ["ids", "text"])
 
     corpus = Corpus.of(docs, text_column)
-    # Marked so that the optimiser does not copy the call into every use of the column.
-    return corpus.restore(corpus.rows, {ids_column: token_ids.asNondeterministic()("text")})
+    # Marked so that the optimiser does not copy the call into every use of its result.
+    rows = corpus.rows.withColumn("tokens", transduce.asNondeterministic()("text"))
+    again = {decoded_column: F.col("tokens.text")} if decoded_column else {}
+    return corpus.restore(rows, {ids_column: F.col("tokens.ids"), **again})
 
 
 def decoded(ids: Column | str, tokenizer_file: str) -> Column:
@@ -75,9 +92,7 @@ def decoded(ids: Column | str, tokenizer_file: str) -> Column:
         decoder = Decoder(spellings)
         for batch in batches:
             for part in arrays.portions(arrays.list_lengths(batch), 1 << 20):
-                values = batch[part].flatten().fill_null(-1).to_numpy()
-                rows = np.split(values, np.cumsum(arrays.list_lengths(batch[part]))[:-1])
-                yield pa.array([decoder.decode(row) for row in rows], pa.string())
+                yield decoder.decode_all(batch[part])
 
     return text(ids)
 
@@ -237,3 +252,9 @@ class Decoder:
         """One whole text, fed block by block."""
         blocks = (ids[at : at + _DECODE_BLOCK] for at in range(0, len(ids), _DECODE_BLOCK))
         return "".join([*map(self.feed, blocks), self.finish()])
+
+    def decode_all(self, lists: pa.ListArray) -> pa.StringArray:
+        """The text of each list of ids."""
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        rows = pairwise(arrays.offsets_of(arrays.list_lengths(lists)))
+        return pa.array([self.decode(ids[first:last]) for first, last in rows], pa.string())
