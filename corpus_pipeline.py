@@ -55,13 +55,12 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is encoded as the empty one.
     """
-    tokenizer = plans.default_tokenizer()
-    restored = bpe.decoded("token_ids", tokenizer) == F.coalesce("text", F.lit(""))
-    return bpe.encode(docs.select("doc_id", "text"), tokenizer).select(
+    texts = docs.select("doc_id", "text")
+    return bpe.encode(texts, plans.default_tokenizer(), decoded_column="decoded").select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        restored.alias("round_trips"),
+        F.expr("decoded = coalesce(text, '') AS round_trips"),
     )
 
 
