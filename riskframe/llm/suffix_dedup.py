@@ -69,7 +69,8 @@ def remove_repeated_passages(
         texts.join(lone, KEY, "left")
         .mapInArrow(search.suffixes, f"gram long, {_PLACE}, lead long, context binary")
         .repartitionByRange("gram", *KEY, "position")
-        .sortWithinPartitions("gram")
+        # The full order makes a retried task cut the same blocks, and so give the same rows.
+        .sortWithinPartitions("gram", *KEY, "position")
         .mapInArrow(search.matches, f"{_PLACE}, repeated long, removed long, digest binary")
     )
     marks = (
