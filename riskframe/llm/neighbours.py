@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from riskframe.llm import arrays
 from riskframe.llm.corpus import LoopTable, stored
 from riskframe.operators.joins import Lookup
+from riskframe.sources.store import Store
 
+_TABLES = ("rows", "nodes", "links")
 _LISTS = "node long, others array<long>, scores array<float>"
 # Within one neighbourhood, a node is offered only its best few fellows.
 _OFFERS = 6
@@ -86,6 +88,18 @@ class NeighbourGraph:
         links = meetings.groupBy("hub").agg(F.collect_set("node")).toDF("node", "others")
         return cls(rows, nodes, stored(links, "links"), dimensions, n_nodes, n_blocks)
 
+    def save(self, store: Store) -> None:
+        """Publish the index, so that other applications can search it."""
+        with store.transaction():
+            for name in _TABLES:
+                store.replace(f"index_{name}", getattr(self, name))
+            store.set_note("index_shape", [self.dimensions, self.n_nodes, self.n_blocks])
+
+    @classmethod
+    def load(cls, store: Store) -> "NeighbourGraph":
+        """The index that :meth:`save` published."""
+        return cls(*(store.read(f"index_{name}") for name in _TABLES), *store.note("index_shape"))
+
     def search(
         self,
         queries: DataFrame,

@@ -12,7 +12,7 @@ other's. Text is coded so that a match cannot begin in the middle of a word.
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,12 @@ from pyspark.sql import functions as F
 from riskframe.llm import arrays
 from riskframe.llm.corpus import Corpus, original_id, stored
 from riskframe.operators.joins import Lookup
+from riskframe.runtime import small_table
+from riskframe.sources.store import Store
+
+_MODEL_SCHEMA = (
+    "ordinary binary, toxic binary, window_words int, min_saving int, weights array<double>"
+)
 
 _OPENING_BYTES = range(3, 13)
 # An opening is typical of a class if it is so many times as common there, with this G statistic.
@@ -92,6 +98,16 @@ class ToxicityModel:
         min_saving, weights = _calibrate(evidence.distinct())
         return replace(model, min_saving=min_saving, weights=weights)
 
+    def save(self, store: Store) -> None:
+        """Publish the model as the one-row table ``toxicity_model``."""
+        store.replace("toxicity_model", small_table(store.spark, [asdict(self)], _MODEL_SCHEMA))
+
+    @classmethod
+    def load(cls, store: Store) -> "ToxicityModel":
+        """The model that :meth:`save` published."""
+        *parts, weights = store.read("toxicity_model").first()
+        return cls(*parts, tuple(weights))
+
     def score(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Add ``score``, from 0 to 1, with the ``n_flagged`` of ``n_windows`` that it rests on.
 

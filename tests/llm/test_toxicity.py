@@ -49,6 +49,11 @@ def test_labels_too_many_to_broadcast_give_the_same_model(spark, model, as_if_la
     assert fit(spark) == model
 
 
+def test_a_saved_model_reads_back_exactly(model, store):
+    model.save(store)
+    assert ToxicityModel.load(store) == model
+
+
 def test_insults_are_found_in_any_case_but_not_inside_other_words(spark, model):
     rows = [(1, insulting("new")), (2, insulting("loud").upper().replace(" ", "—"))]
     rows += [(3, prose("new", 80, 300)), (4, "grobnest ungrobnik " * 30)]
