@@ -218,6 +218,9 @@ class _LineReader(HTMLParser):
 
     def _opened(self, tag: str, attributes: dict[str, str | None]) -> _Element:
         outer = self._stack[-1]
+        if tag == "main":
+            # Whatever its wrappers are called, or were left open, this is not furniture.
+            outer = outer._replace(furniture=False)
         container, article = outer.container, outer.article
         if tag in _CONTAINERS:
             container = len(self._parents)
