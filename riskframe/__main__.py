@@ -5,7 +5,7 @@ import dataclasses
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any, get_args
 
 from pyspark.sql import DataFrame
@@ -14,11 +14,13 @@ from riskframe.operators.gates import GateError
 from riskframe.plans.catalog import PLANS
 from riskframe.runtime import build_session
 
+Plan = Callable[..., DataFrame]
 
-def main(argv: Sequence[str] | None = None) -> int:
+
+def main(argv: Sequence[str] | None = None, plans: Mapping[str, Plan] = PLANS) -> int:
     """Run one plan, and return 1 if one of its gates stopped it."""
-    arguments = vars(_parser().parse_args(argv))
-    plan = PLANS[arguments["plan"]]
+    arguments = vars(_parser(plans).parse_args(argv))
+    plan = plans[arguments["plan"]]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskframe").setLevel(logging.INFO)
     try:
@@ -33,11 +35,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(plans: Mapping[str, Plan] = PLANS) -> argparse.ArgumentParser:
     """One subcommand per plan, with an option for each of the plan's keyword arguments."""
     parser = argparse.ArgumentParser(prog="riskframe", description="Run a job or report.")
     commands = parser.add_subparsers(dest="plan", required=True, metavar="plan")
-    for name, plan in PLANS.items():
+    for name, plan in plans.items():
         description = inspect.getdoc(plan)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -54,7 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _options(plan: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+def _options(plan: Plan) -> list[inspect.Parameter]:
     return list(inspect.signature(plan).parameters.values())[2:]
 
 
@@ -67,7 +69,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default:
         command.add_argument(flag, type=value_type, default=default, help="default: %(default)s")
 
 
-def _chosen(plan: Callable[..., DataFrame], arguments: dict[str, Any]) -> dict[str, Any]:
+def _chosen(plan: Plan, arguments: dict[str, Any]) -> dict[str, Any]:
     def value(option: inspect.Parameter) -> Any:
         if not dataclasses.is_dataclass(option.default):
             return arguments[option.name]
