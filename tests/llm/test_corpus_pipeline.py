@@ -1,6 +1,7 @@
 import pytest
 
 import corpus_pipeline
+from riskframe.llm import plans
 from riskframe.sources.store import Store
 from tests.llm import brute_force
 from tests.llm.samples import bag, documents, odd_rows, prose, sample_table
@@ -15,11 +16,10 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, small_dir, tmp_pa
     assert tables[1].where("n_chars != length(text)").isEmpty()
     calm, cut, distinct, clean = (bag(t.select("doc_id", "text").collect()) for t in tables)
 
-    kept = dict(calm)
-    labels = sample_table(small_dir, "labels", "doc_id", "toxic")
-    stayed = [[doc_id in kept for doc_id, toxic in labels if toxic == label] for label in (0, 1)]
-    assert sum(stayed[0]) >= 0.98 * len(stayed[0]) and sum(stayed[1]) <= 0.2 * len(stayed[1])
-
+    harmless = plans.toxicity_scores(spark, small_dir).where("predicted = 0").select("doc_id")
+    kept = {row.doc_id for row in harmless.collect()}
+    given = bag(sample_table(small_dir, "documents", "doc_id", "text"))
+    assert calm == [row for row in given if row[0] in kept] != given
     assert cut == bag(row[:2] for row in brute_force.repeated_lines(calm))
     leaders = {group for _, _, group in brute_force.simhash_groups(cut)}
     assert distinct == [row for row in cut if row[0] in leaders] != cut
@@ -30,6 +30,17 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, small_dir, tmp_pa
     assert bag(tokens) == bag((n, found, len(found), True) for n, found in ids.items())
 
 
+def test_toxic_documents_go_and_ordinary_ones_stay(spark, data_root):
+    # The smaller samples have only a handful of toxic examples in three of their four languages.
+    data_dir = str(data_root / "sf0.1")
+    docs = plans.read_corpus_table(spark, data_dir, "documents")
+    calm = corpus_pipeline.drop_toxic(spark, docs, data_dir)
+    kept = {row.doc_id for row in calm.select("doc_id").collect()}
+    labels = sample_table(data_dir, "labels", "doc_id", "toxic")
+    stayed = [[doc_id in kept for doc_id, toxic in labels if toxic == label] for label in (0, 1)]
+    assert sum(stayed[0]) >= 0.98 * len(stayed[0]) and sum(stayed[1]) <= 0.2 * len(stayed[1])
+
+
 def test_a_stopped_run_skips_its_complete_stages(spark, tiny_dir, tmp_path, monkeypatch):
     calls = []
 
