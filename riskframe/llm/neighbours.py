@@ -5,11 +5,13 @@ neighbor graph construction for generic similarity measures", 2011). Starting fr
 each pass joins the neighbours of every node with each other and keeps the best. A search then
 walks that graph for all queries at once, one join per step.
 
-Nodes are hashed into blocks of a fixed size, the unit of work of a task, and a vector travels once
-to each block that needs it. Equal vectors are one node, and a popular node keeps only the closest
-of those that list it, so no group grows with the data. Neither vectors nor queries are broadcast.
+Nodes are hashed into blocks of bounded size, the unit of work of a task. In a pass a vector travels
+once to each block that needs it: on average at most twice the degree, and less while blocks are
+few. Equal vectors are one node, and a popular node keeps only the closest of those that list it,
+so no group grows with the data. Neither vectors nor queries are broadcast.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,12 +27,15 @@ from riskframe.sources.store import Store
 
 _TABLES = ("rows", "nodes", "links")
 _LISTS = "node long, others array<long>, scores array<float>"
+_ASKS = "query long, unit binary, floor float, others array<long>, block long"
 # Within one neighbourhood, a node is offered only its best few fellows.
 _OFFERS = 6
 _HUBS_AT_ONCE = 256
 _PAIRS_AT_ONCE = 4096
 _ENTRY_POINTS = 64
+_SMALLEST_BLOCK = 128
 _ASKS_PER_TASK = 100_000
+_BEAMS_PER_TASK = 256
 
 
 @dataclass(frozen=True)
@@ -55,7 +60,7 @@ class NeighbourGraph:
         degree: int = 24,
         max_passes: int = 30,
         min_change: float = 0.1,
-        block_nodes: int = 4096,
+        block_nodes: int = 8192,
         id_column: str = "vec_id",
         vector_column: str = "embedding",
     ) -> "NeighbourGraph":
@@ -72,7 +77,7 @@ class NeighbourGraph:
         rows = stored(_with_nodes(usable, dimensions), "vectors")
         nodes = stored(rows.select("node", "unit").dropDuplicates(["node"]), "nodes")
         n_nodes = nodes.count()
-        n_blocks = max(1, -(-n_nodes // block_nodes))
+        n_blocks = _block_count(nodes, n_nodes, block_nodes)
 
         # At first every node meets the members of two random groups.
         groups = [F.pmod(F.xxhash64("node", F.lit(n)), max(1, n_nodes // degree)) for n in (1, 2)]
@@ -82,7 +87,7 @@ class NeighbourGraph:
         for _ in range(max_passes):
             graph = versions.advance(_improved(graph, meetings, nodes, degree, n_blocks))
             meetings = _neighbourhoods(graph, 2 * degree)
-            [(changed,)] = graph.agg(F.sum("changed")).collect()
+            [(changed,)] = graph.agg(F.sum(F.size("fresh"))).collect()
             if (changed or 0) <= min_change * degree * n_nodes:
                 break
         links = meetings.groupBy("hub").agg(F.collect_set("node")).toDF("node", "others")
@@ -127,7 +132,7 @@ class NeighbourGraph:
         # Among copies of a vector only the smallest ids can be returned.
         copies = self.rows.select("node", "id", "vector").distinct()
         copies = _first(copies, ["node", "vector"], [F.col("id")], k + 1).drop("rank")
-        finalists = reached.where(F.col("rank") <= 4 * (k + 1)).select("query", "node")
+        finalists = reached.select("query", F.explode(F.slice("others", 1, 4 * k)).alias("node"))
         pairs = finalists.join(copies, "node").join(asked, "query")
         if exclude_own_id:
             pairs = pairs.where("id != query_id")
@@ -138,35 +143,37 @@ class NeighbourGraph:
         return nearest.select("query_id", "rank", F.col("id").alias(id_column), "score")
 
     def _walk(self, queries: DataFrame, beam: int) -> DataFrame:
-        """The final beam of each query, as ``query``, ``node`` and ``rank``."""
+        """The final beam of each ``query``: its best nodes under ``others``, the best first."""
         queries = stored(queries, "walkers")
-        lanes = self._lanes(queries.count(), beam)
-        block = F.pmod("node", self.n_blocks).alias("block")
-        served = lanes.join(self.nodes.select("*", block), ["block"], "inner").select(
+        n_queries = queries.count()
+        n_blocks, n_groups = self.n_blocks, _block_count(queries, n_queries, _BEAMS_PER_TASK)
+        lanes = self._lanes(n_queries, beam)
+        blocks = self.nodes.withColumn("block", F.pmod("node", n_blocks))
+        served = lanes.join(blocks, ["block"], "inner").select(
             "block", F.explode(F.expr("sequence(0, lanes - 1)")).alias("lane"), "node", "unit"
         )
-        wanted = queries.select("query", F.col("query").alias("node"))
-        beams = queries.sparkSession.createDataFrame([], "query long, node long, score float")
-        beams, entry_points, versions = beams.limit(0), _ENTRY_POINTS, LoopTable("beams")
+        wanted = queries.selectExpr("*", "float(NULL) AS floor", "array(query) AS others")
+        beams = queries.sparkSession.createDataFrame([], _LISTS).limit(0)
+        entry_points, versions = _ENTRY_POINTS, LoopTable("beams")
         while True:
-            asks = wanted.groupBy("query", block).agg(F.collect_set("node").alias("others"))
-            asks = lanes.join(asks.join(queries, "query"), ["block"], "inner")
+            asks = wanted.mapInArrow(lambda batches: _split_by_block(batches, n_blocks), _ASKS)
+            asks = lanes.join(asks, ["block"], "inner")
             asks = asks.withColumn("lane", F.pmod(F.xxhash64("query"), "lanes"))
             found = _scored(asks, served, beam, entry_points)
-            merged = (
-                beams.select("query", "node", "score", F.lit(True).alias("visited"))
-                .union(found.withColumn("visited", F.lit(False)))
-                .repartition("query")
-                .groupBy("query", "node")
-                .agg(F.max("score").alias("score"), F.max("visited").alias("visited"))
+            beams, entry_points = versions.advance(_with_offers(beams, found, beam, n_groups)), 0
+            named = beams.withColumnRenamed("node", "query")
+            if named.where("size(fresh) > 0").isEmpty():
+                return named
+            floor = F.get("scores", beam - 1).alias("floor")
+            wanted = (
+                named.select("query", floor, F.explode("fresh").alias("node"))
+                .join(self.links, "node")
+                .groupBy("query")
+                .agg(F.max("floor"), F.flatten(F.collect_list("others")))
+                .toDF("query", "floor", "others")
+                .join(queries, "query")
+                .select("query", "unit", "floor", "others")
             )
-            best = _first(merged, ["query"], [F.desc("score"), F.col("node")], beam)
-            beams, entry_points = versions.advance(best), 0
-            frontier = beams.where("NOT visited").select("query", "node")
-            if frontier.isEmpty():
-                return beams
-            steps = frontier.join(self.links, "node").repartition("query")
-            wanted = steps.select("query", F.explode("others").alias("node"))
 
     def _lanes(self, n_queries: int, beam: int) -> Lookup:
         """Over how many tasks the asks to each block are spread, going by the links into it."""
@@ -176,6 +183,12 @@ class NeighbourGraph:
         return Lookup.of(targets.groupBy(F.pmod("node", self.n_blocks).alias("block")).agg(lanes))
 
 
+def _block_count(table: DataFrame, rows: int, rows_per_block: int) -> int:
+    """Enough blocks to bound their size, and one for every core unless some might stay empty."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, rows // _SMALLEST_BLOCK), -(-rows // rows_per_block))
+
+
 def _dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
 
@@ -229,10 +242,15 @@ def _improved(
         .join(nodes.join(floors, "node", "left"), "node")
     )
     offers = _by_block(guests, n_blocks).applyInArrow(lambda block: _offers(block, degree), _LISTS)
-    known = graph.select("node", "others", "scores", F.lit(False).alias("offered"))
-    lists = known.union(offers.withColumn("offered", F.lit(True)))
+    return _with_offers(graph, offers, degree, n_blocks)
+
+
+def _with_offers(known: DataFrame, offers: DataFrame, size: int, n_blocks: int) -> DataFrame:
+    """The best ``size`` of each node's known and offered others. The new ones are ``fresh``."""
+    lists = known.select("node", "others", "scores", F.lit(False).alias("offered"))
+    lists = lists.union(offers.withColumn("offered", F.lit(True)))
     return _by_block(lists.withColumn("block", F.pmod("node", n_blocks)), n_blocks).applyInArrow(
-        lambda block: _merged(block, degree), f"{_LISTS}, changed long"
+        lambda block: _merged(block, size), f"{_LISTS}, fresh array<long>"
     )
 
 
@@ -241,8 +259,24 @@ def _by_block(rows: DataFrame, n_blocks: int) -> GroupedData:
     return rows.repartition(2 * n_blocks, "block").groupBy("block")
 
 
+def _split_by_block(batches: Iterator[pa.RecordBatch], n_blocks: int) -> Iterator[pa.RecordBatch]:
+    """Turn the ``others`` that a query wants into one ask for each block that holds some."""
+    for batch in batches:
+        for part in arrays.portions(arrays.list_lengths(batch["others"]), 1 << 16):
+            wanted = batch[part]
+            row = np.repeat(np.arange(len(wanted)), arrays.list_lengths(wanted["others"]))
+            node = arrays.list_values(wanted["others"])
+            pairs = pd.DataFrame({"ask": row * n_blocks + node % n_blocks, "node": node})
+            ask, node = pairs.drop_duplicates().sort_values("ask").to_numpy().T
+            starts = arrays.run_starts(ask)
+            rows, blocks = np.divmod(ask[starts], n_blocks)
+            asks = wanted.select(["query", "unit", "floor"]).take(rows)
+            others = arrays.lists(node, np.append(starts, len(node)))
+            yield asks.append_column("others", others).append_column("block", pa.array(blocks))
+
+
 def _scored(asks: DataFrame, nodes: DataFrame, beam: int, entry_points: int) -> DataFrame:
-    """Score the ``others`` that queries ask each block for, and its first ``entry_points``."""
+    """Offer each query the best that it asks a block for, or of the block's ``entry_points``."""
 
     def answer(asked: pa.Table, block: pa.Table) -> pa.Table:
         block = block.sort_by("node")
@@ -256,12 +290,12 @@ def _scored(asks: DataFrame, nodes: DataFrame, beam: int, entry_points: int) ->
         for first in range(0, len(ask), _PAIRS_AT_ONCE):
             part = slice(first, first + _PAIRS_AT_ONCE)
             scores[part] = np.einsum("ij,ij->i", queries[ask[part]], units[node[part]])
-        best = _best(ask, node, scores, beam)
+        rivals = np.flatnonzero(scores >= asked["floor"].fill_null(-2.0).to_numpy()[ask])
+        best = rivals[_best(ask[rivals], node[rivals], scores[rivals], beam)]
         return _as_lists(asked["query"].to_numpy()[ask[best]], held[node[best]], scores[best])
 
     together = asks.groupBy("block", "lane").cogroup(nodes.groupBy("block", "lane"))
-    answers = together.applyInArrow(answer, _LISTS).withColumnRenamed("node", "query")
-    return answers.selectExpr("query", "inline(arrays_zip(others, scores)) AS (node, score)")
+    return together.applyInArrow(answer, _LISTS)
 
 
 def _offers(guests: pa.Table, degree: int) -> pa.Table:
@@ -294,15 +328,16 @@ def _offers(guests: pa.Table, degree: int) -> pa.Table:
     return _as_lists(ids[node[best]], ids[other[best]], score[best])
 
 
-def _merged(lists: pa.Table, degree: int) -> pa.Table:
-    """The best of the known and offered neighbours of one block's nodes, and how many are new."""
+def _merged(lists: pa.Table, size: int) -> pa.Table:
+    """:func:`_with_offers` for the lists of one block."""
     lists = lists.sort_by("offered")
     sizes = arrays.list_lengths(lists["others"])
     node, offered = (np.repeat(lists[name].to_numpy(), sizes) for name in ("node", "offered"))
     other, score = arrays.list_values(lists["others"]), arrays.list_values(lists["scores"])
-    best = _best(pd.factorize(node)[0], pd.factorize(other, sort=True)[0], score, degree)
-    changed = np.add.reduceat(offered[best], arrays.run_starts(node[best]), dtype=np.int64)
-    return _as_lists(node[best], other[best], score[best]).append_column("changed", [changed])
+    best = _best(pd.factorize(node)[0], pd.factorize(other, sort=True)[0], score, size)
+    borders = np.append(arrays.run_starts(node[best]), len(best))
+    fresh = arrays.lists(other[best][offered[best]], arrays.offsets_of(offered[best])[borders])
+    return _as_lists(node[best], other[best], score[best]).append_column("fresh", fresh)
 
 
 def _best(node: np.ndarray, other: np.ndarray, score: np.ndarray, n: int) -> np.ndarray:
