@@ -17,6 +17,8 @@ _MARK_EVERY = 512
 _FREQUENCY_STEP = 12
 # Once only rare pairs are left, a pass has to shorten the sequence by this share to earn another.
 _WORTHWHILE_SHARE = 0.03
+_SLOT_BITS = 19
+_GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 # Columns of a stored grammar. The arrays hold little-endian unsigned integers: symbols take
 # ``symbol_bytes`` bytes, everything else takes four.
@@ -44,19 +46,22 @@ class Grammar:
     @classmethod
     def of(cls, ids: np.ndarray, min_count: int = 6) -> "Grammar":
         """Compress ``ids``. A rule has to be stored, so pairs rarer than ``min_count`` get none."""
-        codes, terminals = _numbered(ids)
+        coded = pa.array(ids).dictionary_encode()
+        terminals = coded.dictionary.to_numpy()
         symbol = np.dtype("<u2" if len(terminals) <= 3 << 14 else "<u4")
-        sequence = codes.astype(symbol)
+        sequence = coded.indices.to_numpy().astype(symbol)
         rules, lengths = np.empty((0, 2), symbol), np.ones(len(terminals), "<u4")
         least = len(sequence)
         while len(sequence) > 1 and (room := np.iinfo(symbol).max + 1 - len(lengths)) > 0:
             before = len(sequence)
-            codes, pairs = _numbered(_neighbours(sequence))
-            counts = np.bincount(codes)
+            neighbours = _neighbours(sequence)
+            distinct, counts = np.unique(neighbours, return_counts=True)
             least = max(min_count, min(least, int(counts.max())) // _FREQUENCY_STEP)
-            chosen = _by_rising_priority(np.flatnonzero(counts >= least), counts)[-room:]
-            sequence, used = _replaced(sequence, codes, chosen, len(lengths))
-            pairs = pairs[used].view(symbol).reshape(-1, 2)
+            frequent = np.flatnonzero(counts >= least)
+            # Ties are scrambled, or only one pair of a repeated passage might win in a pass.
+            chosen = distinct[frequent[np.lexsort([_slots(distinct[frequent]), counts[frequent]])]]
+            sequence, used = _replaced(sequence, neighbours, chosen[-room:], len(lengths))
+            pairs = used.view(symbol).reshape(-1, 2)
             rules = np.concatenate([rules, pairs])
             lengths = np.concatenate([lengths, lengths[pairs].sum(axis=1, dtype="<u4")])
             if least == min_count and before - len(sequence) < _WORTHWHILE_SHARE * before:
@@ -97,32 +102,29 @@ class Grammar:
         return self.terminals[leaves[start - origin : stop - origin]]
 
 
-def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A number for each value, and the distinct values that the numbers stand for."""
-    coded = pa.array(values).dictionary_encode()
-    return coded.indices.to_numpy().astype(np.intp), coded.dictionary.to_numpy()
-
-
 def _neighbours(sequence: np.ndarray) -> np.ndarray:
     """The pair at every position as one number, by reading two symbols at a time."""
     wide = f"<u{2 * sequence.itemsize}"
     return np.ndarray(len(sequence) - 1, wide, sequence, strides=sequence.itemsize).copy()
 
 
-def _by_rising_priority(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Pairs by count. Ties are scrambled, or only one pair of a repeated passage would win."""
-    return pairs[np.argsort(counts[pairs] << 32 | pairs * 0x9E3779B1 & 0xFFFFFFFF)]
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    """Where each pair lies in a hash table."""
+    width = 8 * pairs.itemsize
+    return (pairs * (_GOLDEN_RATIO >> 64 - width) >> width - _SLOT_BITS).astype(np.intp)
 
 
 def _replaced(
-    sequence: np.ndarray, codes: np.ndarray, chosen: np.ndarray, next_symbol: int
+    sequence: np.ndarray, neighbours: np.ndarray, chosen: np.ndarray, next_symbol: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Put new symbols for the ``chosen`` pair codes; give the sequence and the codes it took."""
-    priorities = np.zeros(len(codes), sequence.dtype)
-    priorities[chosen] = np.arange(1, len(chosen) + 1)
+    """Put new symbols for the ``chosen`` pairs; give the sequence and the pairs that it took.
 
-    # Where chosen pairs overlap, the more frequent one wins.
-    priority = priorities[codes]
+    Of pairs that overlap or share a slot, the later in ``chosen`` wins and the other has to wait.
+    """
+    priorities = np.zeros(1 << _SLOT_BITS, sequence.dtype)
+    priorities[_slots(chosen)] = np.arange(1, len(chosen) + 1)
+    priority = priorities[_slots(neighbours)]
+    priority *= np.insert(chosen, 0, 0).take(priority) == neighbours
     wins = priority > 0
     wins[1:] &= priority[1:] >= priority[:-1]
     wins[:-1] &= priority[:-1] >= priority[1:]
