@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm import arrays
 from riskframe.llm.corpus import KEY, Corpus
+from riskframe.operators.ordering import most_slices
 
 # The windows around an anchor are reported as the bits of one signed 64-bit integer.
 _MOST_WINDOWS_PER_ANCHOR = 63
@@ -68,7 +69,8 @@ def remove_repeated_passages(
     matches = (
         texts.join(lone, KEY, "left")
         .mapInArrow(search.suffixes, f"gram long, {_PLACE}, lead long, context binary")
-        .repartitionByRange("gram", *KEY, "position")
+        # Copies of a passage compress to little, so merging small partitions would pile them up.
+        .repartitionByRange(most_slices(docs.sparkSession), "gram", *KEY, "position")
         # The full order makes a retried task cut the same blocks, and so give the same rows.
         .sortWithinPartitions("gram", *KEY, "position")
         .mapInArrow(search.matches, f"{_PLACE}, repeated long, removed long, digest binary")
