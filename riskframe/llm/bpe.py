@@ -23,7 +23,7 @@ from tokenizers import Regex, normalizers
 
 from riskframe.llm import arrays
 from riskframe.llm.corpus import Corpus
-from riskframe.llm.word_memo import PORTION_BYTES, WordMemo, require_byte_level
+from riskframe.llm.word_memo import WordMemo, require_byte_level
 
 # How byte-level tokenizers cut text into pieces, over letters L, numbers N and white space S.
 _PIECE = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
@@ -64,13 +64,15 @@ def encode(
     def transduce(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = decoded_column and Decoder(token_bytes(json.loads(shared.value["file"])))
         for texts in batches:
-            for part in arrays.text_portions(texts, PORTION_BYTES):
+            for part in arrays.text_portions(texts):
                 ids = WordMemo.of_worker(shared, new_memo).encode(texts[part])
                 text = decoder.decode_all(ids) if decoder else pa.nulls(len(ids), pa.string())
                 if packed:
                     ids = arrays.cut_bytes(ids.values.to_numpy(), ids.offsets.to_numpy())
                     ids = ids.cast(pa.binary())
                 yield pa.StructArray.from_arrays([ids, text], ["ids", "text"])
+                # Workers outlive their task, and Arrow would keep freed memory for them.
+                pa.default_memory_pool().release_unused()
 
     corpus = Corpus.of(docs, text_column)
     # Marked so that the optimiser does not copy the call into every use of its result.

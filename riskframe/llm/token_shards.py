@@ -24,7 +24,7 @@ from riskframe.llm import arrays, grammar
 from riskframe.llm.bpe import token_bytes
 from riskframe.llm.corpus import KEY, Corpus, original_id
 from riskframe.llm.grammar import Grammar
-from riskframe.llm.word_memo import PORTION_BYTES, WordMemo, require_byte_level
+from riskframe.llm.word_memo import WordMemo, require_byte_level
 from riskframe.runtime import small_table
 
 _SHARDS = (
@@ -32,6 +32,7 @@ _SHARDS = (
     + grammar.SCHEMA
 )
 _PARTS = "part int, part_start long"
+_PORTION_BYTES = 8 << 20
 _PHRASE_WORDS = 64
 
 # Shards are large rows. Small row groups keep readers from loading hundreds of them at once.
@@ -66,7 +67,7 @@ def write_token_shards(
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset = 0
-        for rows in arrays.in_portions(batches, "text", PORTION_BYTES):
+        for rows in arrays.in_portions(batches, "text", _PORTION_BYTES):
             tokens = WordMemo.of_worker(shared, _library_memo).encode(rows["text"])
             counts = arrays.list_lengths(tokens)
             for shard in arrays.portions(counts + 1, shard_tokens):

@@ -13,9 +13,6 @@ from riskframe.llm import arrays
 _SPACE_LEADS = (0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0xC2, 0xE1, 0xE2, 0xE3)
 _MEMO_BYTES = 96 << 20
 
-# How much text to pass to :meth:`WordMemo.encode` at a time.
-PORTION_BYTES = 8 << 20
-
 
 def require_byte_level(spec: dict) -> None:
     """Accept only tokenizer files whose result is the same when a text is cut before a word."""
