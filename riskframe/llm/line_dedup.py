@@ -5,13 +5,17 @@ filter. A line whose bits are not all in the second filter is certainly unique.
 the suspects, are shuffled with their places, confirmed by SHA-256 and given an owner.
 
 Each task combines its own hashes, and sends the touched filter words to the task that owns their
-range. The *twice* filter is broadcast and never exceeds ``max_filter_bytes``. A corpus too large
-for that gives more false suspects and so a larger shuffle, but never another result.
+range. Only the *twice* filter is broadcast, and it never exceeds ``max_filter_bytes``. The *once*
+filter stays in those tasks and goes on growing with the corpus: several of its words then share
+one word of the much emptier *twice* filter. A corpus too large even for that gives more false
+suspects and so a larger shuffle, but never another result.
 """
 
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 from typing import Literal
 
 import numpy as np
@@ -29,6 +33,8 @@ from riskframe.operators.ordering import most_slices
 _BITS_PER_LINE = 16
 # All bits of a hash lie in one 64-bit word, so a filter can be split by ranges of words.
 _BITS_PER_HASH = 3
+# With more *once* words to a *twice* word than this, chance collisions alone would fill the latter.
+_MAX_FOLD = 64
 
 
 def remove_repeated_lines(
@@ -84,12 +90,15 @@ def suspected_lines(texts: DataFrame, min_chars: int, max_filter_bytes: int) ->
     spark = texts.sparkSession
     breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
     [(n_lines,)] = texts.agg(F.sum(breaks + 1)).collect()
-    n_words = max(1, min((n_lines or 0) * _BITS_PER_LINE // 64, max_filter_bytes // 8))
-    filters = _Filters(min_chars, n_words, -(-n_words // (8 * most_slices(spark))))
+    wanted_words = max(1, (n_lines or 0) * _BITS_PER_LINE // 64)
+    n_words = max(1, min(wanted_words, max_filter_bytes // 8))
+    fold = min(-(-wanted_words // n_words), _MAX_FOLD)
+    filters = _Filters(min_chars, n_words, -(-n_words // (8 * most_slices(spark))), fold)
     ranges = (
         texts.select("text")
         .mapInArrow(filters.updates, "part long, places binary, once binary, twice binary")
         .repartition("part")
+        .sortWithinPartitions("part")
         .mapInArrow(filters.merged, "part long, twice binary")
     )
     twice = np.zeros(n_words + filters.range_words, np.uint64)
@@ -102,11 +111,16 @@ def suspected_lines(texts: DataFrame, min_chars: int, max_filter_bytes: int) ->
 
 @dataclass(frozen=True)
 class _Filters:
-    """The steps that run in tasks, for filters of ``n_words`` words cut into equal ranges."""
+    """The steps that run in tasks.
+
+    The *twice* filter has ``n_words`` words, cut into ranges of ``range_words``. The *once* filter
+    has ``fold`` consecutive words for each of them.
+    """
 
     min_chars: int
     n_words: int
     range_words: int
+    fold: int
 
     def updates(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each batch and range, the words of both filters that the batch touches."""
@@ -121,7 +135,7 @@ class _Filters:
                 counts = np.add.reduceat(bits >> bit & 1, starts)
                 once |= (counts > 0).astype(np.uint64) << bit
                 twice |= (counts > 1).astype(np.uint64) << bit
-            parts, places = np.divmod(words[starts], self.range_words)
+            parts, places = np.divmod(words[starts], self.range_words * self.fold)
             first = arrays.run_starts(parts)
             values = {"places": places.astype(np.uint32), "once": once, "twice": twice}
             packed = {
@@ -131,18 +145,17 @@ class _Filters:
             yield pa.record_batch({"part": parts[first], **packed})
 
     def merged(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Fold updates into this task's ranges. A bit that two have seen once is seen twice."""
-        ranges: dict[int, np.ndarray] = {}
-        for batch in arrays.in_portions(batches, "once"):
-            for update in batch.to_pylist():
-                if update["part"] not in ranges:
-                    ranges[update["part"]] = np.zeros((2, self.range_words), np.uint64)
-                once, twice = ranges[update["part"]]
+        """Combine the updates, one range at a time. A bit that two have seen is seen twice."""
+        rows = (row for batch in arrays.in_portions(batches, "once") for row in batch.to_pylist())
+        for part, updates in groupby(rows, itemgetter("part")):
+            once = np.zeros(self.range_words * self.fold, np.uint64)
+            twice = np.zeros(self.range_words, np.uint64)
+            for update in updates:
                 places = np.frombuffer(update["places"], np.uint32)
                 seen = np.frombuffer(update["once"], np.uint64)
-                twice[places] |= np.frombuffer(update["twice"], np.uint64) | once[places] & seen
+                again = np.frombuffer(update["twice"], np.uint64) | once[places] & seen
+                np.bitwise_or.at(twice, places // self.fold, again)
                 once[places] |= seen
-        for part, (_, twice) in ranges.items():
             yield pa.record_batch({"part": [part], "twice": [twice.tobytes()]})
 
     def suspects(
@@ -156,7 +169,8 @@ class _Filters:
                 for key, numbers in self._lines(text).items()
             ]
             words, bits = self._probes(key for _, key, _ in lines)
-            passed = [lines[at] for at in np.flatnonzero(twice.value[words] & bits == bits)]
+            held = twice.value[words // self.fold]
+            passed = [lines[at] for at in np.flatnonzero(held & bits == bits)]
             if passed:
                 rows, keys, numbers = zip(*passed)
                 found = {
@@ -177,10 +191,10 @@ class _Filters:
         return numbers
 
     def _probes(self, keys: Iterator[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The filter word of each key, and its bits within that word."""
+        """The *once* word of each key, and its bits within that word."""
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64)
         bits = np.zeros_like(hashes)
         for _ in range(_BITS_PER_HASH):
             bits |= np.uint64(1) << (hashes & 63)
             hashes >>= 6
-        return (hashes % self.n_words).astype(np.int64), bits
+        return (hashes % (self.n_words * self.fold)).astype(np.int64), bits

@@ -48,6 +48,14 @@ def test_few_unique_lines_are_suspected(spark):
     assert 300 <= suspected_lines(texts, 20, 1 << 20).count() < 300 + 0.03 * 3000
 
 
+def test_a_broadcast_of_one_bit_per_line_still_clears_most_unique_lines(spark):
+    unique = [prose(n, 6) for n in range(24_000)]
+    rows = [(n, "\n".join([*unique[n::300], NOTICE])) for n in range(300)]
+    texts = Corpus.of(documents(spark, rows), "text", "doc_id").rows
+    suspects = suspected_lines(texts, 20, len(unique) // 8).count()
+    assert 300 <= suspects < 300 + 0.1 * len(unique)
+
+
 def test_tables_without_lines(spark):
     assert cut(spark, []) == []
     assert cut(spark, [(1, None)]) == [(1, None, 1, 0)]
