@@ -1,5 +1,6 @@
 """Tokenising each distinct word once. Most words of a corpus have been seen before."""
 
+import string
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -11,6 +12,8 @@ from riskframe.llm import arrays
 
 # The bytes with which a white-space character can begin in UTF-8.
 _SPACE_LEADS = (0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0xC2, 0xE1, 0xE2, 0xE3)
+_PUNCTUATION = b".,:;!?"
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _MEMO_BYTES = 96 << 20
 
 
@@ -26,7 +29,8 @@ def require_byte_level(spec: dict) -> None:
         or splitter.get("type") != "ByteLevel"
         or splitter.get("add_prefix_space")
         or not splitter.get("use_regex", True)
-        or any(" " in t["content"] or any(map(t.get, flags)) for t in spec["added_tokens"])
+        or any(set(" \n") & set(token["content"]) for token in spec["added_tokens"])
+        or any(token.get(flag) for token in spec["added_tokens"] for flag in flags)
     ):
         raise ValueError("Only plain byte-level BPE tokenizers are supported")
 
@@ -34,16 +38,19 @@ def require_byte_level(spec: dict) -> None:
 class WordMemo:
     """Encodes texts word by word, and remembers a bounded number of words.
 
-    Texts are cut before each space that is followed by neither white space nor a special token.
-    A byte-level tokenizer starts afresh there, so the ids are those of the whole text.
+    Texts are cut before a space and around a line break, unless white space or a special token
+    follows, and between a letter and a punctuation mark. A byte-level tokenizer starts afresh in
+    all these places, so the ids are those of the whole text.
     """
 
     def __init__(
         self, encode_words: Callable[[list[str]], pa.ListArray], special_tokens: Iterable[str]
     ):
         self._encode_words = encode_words
+        specials = [token.encode() for token in special_tokens]
         self._opens_word = np.ones(256, bool)
-        self._opens_word[[*_SPACE_LEADS, *(token.encode()[0] for token in special_tokens)]] = False
+        self._opens_word[[*_SPACE_LEADS, *(token[0] for token in specials)]] = False
+        self._is_mark = np.isin(np.arange(256), list(set(_PUNCTUATION).difference(*specials)))
         self._pages: list[pa.RecordBatch] = []
 
     @staticmethod
@@ -56,15 +63,24 @@ class WordMemo:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text; a null text has none."""
         data, offsets = arrays.flat_bytes(arrays.as_bytes(texts))
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == 32)
-        is_cut[spaces] = self._opens_word[data[spaces + 1]]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(data, offsets)
         words = arrays.cut_bytes(data, cuts).dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
         return arrays.lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
 
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The borders of all words, for texts that lie in ``data`` at ``offsets``."""
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[offsets] = True
+        at = np.flatnonzero(data[:-1] <= max(_PUNCTUATION))
+        # What follows the last byte of a text belongs to another text.
+        byte, before_word = data[at], self._opens_word[data[at + 1]] & ~is_cut[at + 1]
+        space, line_break = (before_word & (byte == ord(blank)) for blank in " \n")
+        mark = self._is_mark[byte] & _IS_LETTER[data[at - 1]]
+        is_cut[at[space | line_break | mark]] = True
+        is_cut[at[line_break] + 1] = True
+        return np.flatnonzero(is_cut)
+
     def _look_up(self, words: pa.LargeBinaryArray) -> pa.ListArray:
         """The ids of distinct words."""
         schema = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})

@@ -1,4 +1,5 @@
 import zlib
+from itertools import product
 
 import numpy as np
 import pytest
@@ -64,6 +65,13 @@ def test_odd_rows_come_back_in_order(spark, as_if_large, tmp_path, tokenizer, to
     assert b"".join(part.ids for part in parts) == whole[4 * 1234 : 4 * 9876]
 
 
+def test_every_short_mix_of_letters_marks_and_spaces(spark, tmp_path, tokenizer, tokenizer_file):
+    mixes = product(["s", "\n", " ", ".", "'", "<|endoftext|>"], repeat=5)
+    rows = list(enumerate(map("".join, mixes)))
+    write_token_shards(documents(spark, rows), str(tmp_path), tokenizer_file, END)
+    assert bag(read_documents(spark, str(tmp_path)).collect()) == bag(stream(tokenizer, rows))
+
+
 def test_an_empty_stream_is_written_once(spark, tmp_path, tokenizer_file):
     write_token_shards(documents(spark, []), str(tmp_path), tokenizer_file, END)
     assert read_documents(spark, str(tmp_path)).collect() == []
