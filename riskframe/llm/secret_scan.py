@@ -77,19 +77,24 @@ def find_secrets(
     allow_list: Sequence[str] = ALLOW_LIST,
     window: int = 20,
     text_column: str = "text",
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start``, ``end`` and peak ``entropy`` of every finding.
 
     Offsets count code points, end exclusive. Matches of one kind are leftmost and do not overlap;
     different kinds may. Findings are ordered by start, then as ``patterns`` and ``classes`` list
-    their kinds. The allow list suppresses only findings by entropy, and only they have one.
+    their kinds. The allow list suppresses only findings by entropy, and only they have one. A
+    pattern's span is its ``group``, the secret itself, or with ``whole_matches`` all it matched.
 
     Null and empty texts have no findings, and texts of any length are scanned whole. Each row is
     scanned on its own, whatever its other columns hold, and a column ``secrets`` is replaced.
     """
     corpus = Corpus.of(docs, text_column)
     text = F.coalesce("text", F.lit(""))
-    found = [_pattern_spans(text, pattern, place) for place, pattern in enumerate(patterns)]
+    found = [
+        _pattern_spans(text, pattern, place, whole_matches)
+        for place, pattern in enumerate(patterns)
+    ]
     for place, characters in enumerate(classes, len(patterns)):
         found.append(_entropy_spans(text, characters, place, window, allow_list))
     ordered = F.sort_array(F.concat(F.array().cast(_SPANS), *found))
@@ -171,10 +176,11 @@ def _span(kind: str, place: int, length: Column, end: Column, entropy: Column) -
     return F.struct(end - length, F.lit(place), end, F.lit(kind), entropy)
 
 
-def _pattern_spans(text: Column, pattern: Pattern, place: int) -> Column:
+def _pattern_spans(text: Column, pattern: Pattern, place: int, whole_matches: bool) -> Column:
     def span_of(match: Column, end: Column) -> Column:
         secret = F.regexp_extract(match, pattern.regex, pattern.group) if pattern.group else match
-        span = _span(pattern.kind, place, F.length(secret), end, F.lit(None).cast("double"))
+        length = F.length(match if whole_matches else secret)
+        span = _span(pattern.kind, place, length, end, F.lit(None).cast("double"))
         return F.when(F.length(secret) >= pattern.min_length, span)
 
     return _spans(text, pattern.regex, span_of)

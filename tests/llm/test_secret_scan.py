@@ -18,9 +18,9 @@ KNOWN = {"assign": (ASSIGN, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("
 RANDOM_KEY = "q8ZrT1vX0pLm3Kd9WyB7nHs2Ue"
 
 
-def known_spans(text):
+def known_spans(text, whole_matches=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (regex, group, least) in KNOWN.items()
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= least
@@ -75,6 +75,22 @@ def test_the_allow_list_spares_harmless_strings_but_no_known_form(spark):
     assert scan(spark, [(1, "password=changeme")]) == [(1, [("assign", 9, 17)])]
 
 
+def test_findings_span_whole_assignments_whose_value_is_long_enough(spark, tmp_path):
+    parts = ["PassWd", "apikey", "to\u212aen", "secret", " :", "=", "'", " ", "\t", "\r\n", "\0"]
+    parts += ["AKIA", "Q7" * 4, "0a1b2c3d" * 2, "e\u0301", "İ", "😀", "\u2028", "-"]
+    rng = random.Random(5)
+    texts = ['😀 token = "' + "0a" * 12 + '" secret=short', None, ""]
+    texts += ["".join(rng.choices(parts, k=300)) for _ in range(300)]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(plans.secret_findings(spark, str(tmp_path)).collect())
+    assert found[0].spans == "assign:2:35,hex:11:35"
+    for row, text in zip(found, texts, strict=True):
+        spans = known_spans(text, whole_matches=True)
+        counts = [sum(span[0] == kind for span in spans) for kind in KNOWN]
+        listed = ",".join(":".join(map(str, span)) for span in spans)
+        assert row[1:5] == (*counts, hashlib.sha256(listed.encode()).hexdigest())
+
+
 def test_an_empty_table(spark):
     assert scan(spark, []) == []
 
@@ -86,7 +102,7 @@ def test_the_sample_corpus_digests_without_python(spark, small_dir):
     rows = found.collect()
     assert len(rows) == len(texts) and any("entropy" in row.spans for row in rows)
     for row in rows:
-        spans = known_spans(texts[row.doc_id])
+        spans = known_spans(texts[row.doc_id], whole_matches=True)
         names = [":".join(map(str, span)) for span in spans]
         for kind in KNOWN:
             assert row[f"n_{kind}"] == sum(span[0] == kind for span in spans)
