@@ -126,6 +126,24 @@ def session_settings(spark, settings):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stages_of(spark):
+    """A list that, after the block, holds the metrics of the stages that ran in it."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    numbers = sorted({number for job in jobs for number in job.stageIds})
+    known = (number for number in numbers if context.statusTracker().getStageInfo(number))
+    attempts = map(core.statusStore().lastStageAttempt, known)
+    stages += [stage for stage in attempts if stage.numCompleteTasks()]
+
+
 def _kinds(content):
     return [(field.name, field.type.id) for field in content.schema]
 
