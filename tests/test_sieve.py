@@ -1,7 +1,9 @@
 """The sieve changes no result, and keeps the rows that it lets by out of every shuffle."""
 
+from riskframe.jobs import ingest
 from riskframe.operators import sieve
-from tests.helpers import frame, rows
+from riskframe.sources.keyed import KeyedTable
+from tests.helpers import frame, rows, stages_of
 
 
 def test_a_crowded_filter_changes_no_result(spark, monkeypatch):
@@ -11,3 +13,26 @@ def test_a_crowded_filter_changes_no_result(spark, monkeypatch):
     keys = frame(spark, "k int", [(None,), *((n,) for n in range(0, 150, 3))])
     assert rows(sieve.without_keys(table, keys, ["k"])) == rows(table.join(keys, "k", "left_anti"))
     assert rows(sieve.distinct_rows(table, "k")) == rows(table.distinct())
+
+
+def test_a_recount_shuffles_only_the_wide_rows_that_change(spark, store, as_if_large):
+    stays = spark.range(1, 3001, 1, 2).selectExpr(
+        "id AS encounter_id",
+        "id % 1000 AS patient_nbr",
+        "(id - 1) div 1000 AS prior_readmissions",
+        "array_join(transform(sequence(1, 8), n -> sha2(concat(id, '/', n), 512)), '') AS note",
+        "bigint(NULL) AS feed_id",
+        "timestamp(NULL) AS recorded_at",
+    )
+    counts = KeyedTable(store, "counts", ["encounter_id"])
+    counts.upsert(stays)
+    missed = spark.sql(
+        "SELECT 0L encounter_id, 7L patient_nbr, 'new' note, 1L feed_id, timestamp(0) recorded_at"
+    )
+    columns = ["encounter_id", "prior_readmissions", "note"]
+    with stages_of(spark) as stages:
+        ingest.refresh_prior_counts(counts, missed)
+        found = rows(counts.read(), *columns)
+    moved = [(n, prior + (n % 1000 == 7), note) for n, prior, note in rows(stays, *columns)]
+    assert found == [(0, 0, "new"), *moved]
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 3000 * 1024 / 10
