@@ -1,7 +1,8 @@
 """Loading and merging stays takes the paths that hold up on large tables."""
 
 from riskframe.jobs import ingest
-from tests.helpers import rows, stages_of, stay, table
+from riskframe.sources.delimited import read_csv
+from tests.helpers import physical_plan, rows, stages_of, stay, table
 
 
 def test_only_repeated_stays_of_an_export_are_shuffled_whole(spark, store):
@@ -12,3 +13,11 @@ def test_only_repeated_stays_of_an_export_are_shuffled_whole(spark, store):
         current = ingest.open_current_stays(varying.crossJoin(usual), store)
     assert rows(current.read(), *varying.columns) == rows(varying.distinct())
     assert sum(stage.shuffleWriteBytes() for stage in stages) < 2000 * 1024 / 10
+
+
+def test_lines_meet_headers_too_many_to_broadcast_without_a_sort(spark, tmp_path, as_if_large):
+    (tmp_path / "one.csv").write_text("a,b\n1,x\n2,y\n")
+    (tmp_path / "two.csv").write_text("b,a\nz,3\n")
+    parsed = read_csv(spark, str(tmp_path), {"a": "bigint", "b": "string"})
+    assert "SortMergeJoin" not in physical_plan(parsed)
+    assert rows(parsed, "a", "b") == [(1, "x"), (2, "y"), (3, "z")]
