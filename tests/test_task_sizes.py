@@ -65,3 +65,10 @@ def test_the_feature_trial_takes_as_many_tasks_as_its_stays_need(spark, data_dir
         scores = training.extra_feature_trial(spark, data_dir, settings=STUMP)
     assert feature_stage(stages).numTasks() >= STAYS / TASK_ROWS
     assert scores.count() == STAYS
+
+
+def test_the_noise_screen_takes_as_many_tasks_as_its_stays_need(spark, data_dir, few_partitions):
+    with stages_of(spark) as stages:
+        ranking = training.noise_feature_screen(spark, data_dir, STUMP)
+    assert feature_stage(stages).numTasks() >= STAYS / TASK_ROWS
+    assert rows(ranking.where("beats_noise"), "feature") == [("number_inpatient",)]
