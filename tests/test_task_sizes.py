@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskframe.ml.boosting import BoostingSettings
 from riskframe.operators.history import with_prior_count
+from riskframe.operators.splits import with_side
 from riskframe.plans import training
 from tests.helpers import physical_plan, rows, session_settings, stages_of, stay, table
 
@@ -72,3 +73,11 @@ def test_the_noise_screen_takes_as_many_tasks_as_its_stays_need(spark, data_dir,
         ranking = training.noise_feature_screen(spark, data_dir, STUMP)
     assert feature_stage(stages).numTasks() >= STAYS / TASK_ROWS
     assert rows(ranking.where("beats_noise"), "feature") == [("number_inpatient",)]
+
+
+def test_explaining_takes_as_many_tasks_as_its_stays_need(spark, data_dir, few_partitions):
+    with stages_of(spark) as stages:
+        attributions = training.explain_trained_model(spark, data_dir, settings=STUMP)
+    assert feature_stage(stages).numTasks() >= STAYS / TASK_ROWS
+    learned = with_side(spark.range(STAYS), "id").where("side = 'train'")
+    assert rows(attributions, "encounter_id") == rows(learned, "id")
