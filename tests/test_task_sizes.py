@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe.jobs import modelling
 from riskframe.ml.boosting import BoostingSettings
 from riskframe.operators.history import with_prior_count
 from riskframe.operators.splits import with_side
 from riskframe.plans import training
+from riskframe.plans.inputs import read_features
 from tests.helpers import physical_plan, rows, session_settings, stages_of, stay, table
 
 STUMP = BoostingSettings(trees=1, depth=1)
@@ -81,3 +83,13 @@ def test_explaining_takes_as_many_tasks_as_its_stays_need(spark, data_dir, few_p
     assert feature_stage(stages).numTasks() >= STAYS / TASK_ROWS
     learned = with_side(spark.range(STAYS), "id").where("side = 'train'")
     assert rows(attributions, "encounter_id") == rows(learned, "id")
+
+
+def test_the_mini_model_carries_only_the_features_it_uses(spark, data_dir, few_partitions):
+    with stages_of(spark) as of_all:
+        modelling.stored_split(read_features(spark, data_dir))
+    with stages_of(spark) as of_seven:
+        scores = training.mini_model_training(spark, data_dir, settings=STUMP)
+    assert feature_stage(of_seven).numTasks() >= STAYS / TASK_ROWS
+    assert feature_stage(of_seven).outputBytes() < 0.6 * feature_stage(of_all).outputBytes()
+    assert scores.count() == STAYS
