@@ -115,6 +115,20 @@ def test_explaining_takes_as_many_tasks_as_its_stays_need(spark, data_dir, few_p
     assert rows(attributions, "encounter_id") == rows(learned, "id")
 
 
+def test_attributions_are_written_in_small_tasks(spark, data_dir, full_splits):
+    usual = spark.conf.get(SPLIT_BYTES)
+    with stages_of(spark) as stages:
+        attributions = training.explain_trained_model(spark, data_dir, settings=STUMP)
+    [writing] = (stage for stage in training_scans(spark, stages) if stage.outputRecords())
+    assert writing.numTasks() >= feature_stage(stages).numTasks() / FILES_PER_TASK
+    assert spark.conf.get(SPLIT_BYTES) == usual
+
+    with session_settings(spark, {SPLIT_BYTES: "1g"}):
+        whole = training.explain_trained_model(spark, data_dir, settings=STUMP)
+    assert len(whole.inputFiles()) == 1
+    assert_same(attributions, whole.toArrow())
+
+
 def test_the_mini_model_carries_only_the_features_it_uses(spark, data_dir, few_partitions):
     with stages_of(spark) as of_all:
         modelling.stored_split(read_features(spark, data_dir))
