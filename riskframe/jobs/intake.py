@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from riskframe.jobs import validation
 from riskframe.jobs.ingest import load_stay_export
-from riskframe.readmission import SCHEMA_RULES, STAY
-from riskframe.runtime import concurrently
+from riskframe.operators.reshape import value_counts
+from riskframe.readmission import MONITORED, SCHEMA_RULES, STAY
+from riskframe.runtime import concurrently, pin
 from riskframe.sources.store import Store
 
 
@@ -21,17 +22,21 @@ def take_in(delivery_csv: str, history: DataFrame, store: Store, strict: bool =
     """
     rules = [*SCHEMA_RULES, validation.RETURN_AFTER_DEATH]
 
-    def checked(source: str, stays: DataFrame) -> DataFrame:
-        report = validation.check_stays(stays, store.read("drift_baseline"), rules)
+    def profile_history() -> DataFrame:
+        """Save the baseline, and return the counts behind it for the history's own drift check."""
+        identified = history.dropna(subset=STAY)
+        counts = pin(value_counts(identified, MONITORED))
+        validation.save_baseline(identified, store, counts)
+        return counts.withColumn("identified", F.col("row_count"))
+
+    def checked(source: str, stays: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+        report = validation.check_stays(stays, store.read("drift_baseline"), rules, counts)
         return report.select(F.lit(source).alias("source"), "*")
 
     with store.transaction():
-        steps = [
-            partial(load_stay_export, delivery_csv, store),
-            partial(validation.save_baseline, history.dropna(subset=STAY), store),
-        ]
-        delivery, _ = concurrently(store.spark, steps)
-        both = checked("delivery", delivery).union(checked("history", history))
+        steps = [partial(load_stay_export, delivery_csv, store), profile_history]
+        delivery, history_counts = concurrently(store.spark, steps)
+        both = checked("delivery", delivery).union(checked("history", history, history_counts))
         report = store.replace("intake_report", both)
     if strict:
         validation.require_each_in_turn(report, ["source"])
